@@ -8,7 +8,7 @@ its own window, and bucket offsets come from a running sum over the bucket count
 table whose size is bounded by the number of buckets, which is then broadcast.
 
 row_key numbers every row of a DataFrame 1..N in an open order without moving rows: the
-rows are checkpointed so their partitioning is fixed, each partition is counted, and a
+rows are written once so their partitioning is fixed, each partition is counted, and a
 row's key is its partition's offset plus its position inside the partition.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.session import checkpoint_root
+from tripmart.session import checkpoint_root, scratch_path
 
 # Codes are bucketed by their value shifted right by this many bits, so a bucket holds at
 # most 65,536 distinct codes and there are at most 65,536 buckets.
@@ -60,9 +60,16 @@ def ordered_key(
 
 
 def row_key(rows: DataFrame, key: str) -> DataFrame:
-    """Prepend `key` = 1..N over all rows, dense and unique, in an open order."""
-    checkpoint_root(rows.sparkSession)
-    fixed = rows.checkpoint(eager=True)
+    """Prepend `key` = 1..N over all rows, dense and unique, in an open order.
+
+    The rows are written once as Parquet under the shared checkpoint folder and read
+    back: file splits are deterministic, so the per-partition counts and the keys are
+    computed over exactly the same partitions, even when a task is retried.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "row-key")
+    rows.write.parquet(path)
+    fixed = spark.read.parquet(path)
     pid = "__pid"
     counts = fixed.groupBy(F.spark_partition_id().alias(pid)).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: bounded by the partition count.
@@ -70,10 +77,17 @@ def row_key(rows: DataFrame, key: str) -> DataFrame:
     offsets = counts.select(pid, (F.sum("__n").over(running) - F.col("__n")).alias("__offset"))
     # monotonically_increasing_id is (partition id << 33) + position in the partition.
     position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    tagged = fixed.select(
-        F.spark_partition_id().alias(pid), position.alias("__pos"), *[F.col(f"`{c}`") for c in fixed.columns]
-    )
+    cols = [F.col(f"`{c}`") for c in fixed.columns]
+    tagged = fixed.select(F.spark_partition_id().alias(pid), position.alias("__pos"), *cols)
     return tagged.join(F.broadcast(offsets), pid, "inner").select(
-        (F.col("__offset") + F.col("__pos") + 1).cast("long").alias(key),
-        *[F.col(f"`{c}`") for c in fixed.columns],
+        (F.col("__offset") + F.col("__pos") + 1).cast("long").alias(key), *cols
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small DataFrame, computing it once (it is cached while written)."""
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    fixed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return fixed

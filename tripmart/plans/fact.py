@@ -23,11 +23,19 @@ def _role(dim: DataFrame, match: str, as_match: str, key: str, as_key: str) -> D
     return dim.select(F.col(match).alias(as_match), F.col(key).alias(as_key))
 
 
-def unkeyed_fact(filtered: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def unkeyed_fact(filtered: DataFrame, dims: dict[str, DataFrame], small: dict[str, bool] | None = None) -> DataFrame:
     """Fact rows with every key except trip_key.
 
     `dims` maps dimension names to DataFrames; dim_time must carry its micros column.
+    `small` says which dimensions may be broadcast; unknown ones are counted here.
     """
+    small = dict(small or {})
+
+    def fits(name: str) -> bool:
+        if name not in small:
+            small[name] = fits_broadcast(dims[name])
+        return small[name]
+
     t = filtered.select(
         "taxi_type",
         "vendor_id",
@@ -43,23 +51,21 @@ def unkeyed_fact(filtered: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         *FACT_MEASURES,
     )
     loc = dims["dim_location"].select("location_key")
-    loc_small = fits_broadcast(loc)
-    t = lookup(t, loc.select(F.col("location_key").alias("pu_location_id")), "pu_location_id", small=loc_small)
-    t = lookup(t, loc.select(F.col("location_key").alias("do_location_id")), "do_location_id", small=loc_small)
+    t = lookup(t, loc.select(F.col("location_key").alias("pu_location_id")), "pu_location_id", small=fits("dim_location"))
+    t = lookup(t, loc.select(F.col("location_key").alias("do_location_id")), "do_location_id", small=fits("dim_location"))
     # Two rows, whatever the data.
     t = lookup(t, dims["dim_taxi_type"].select("taxi_type", "taxi_type_key"), "taxi_type", small=True)
-    t = lookup(t, dims["dim_vendors"].select("vendor_id", "vendor_key"), "vendor_id")
+    t = lookup(t, dims["dim_vendors"].select("vendor_id", "vendor_key"), "vendor_id", small=fits("dim_vendors"))
     times = dims["dim_time"]
-    time_small = fits_broadcast(times)
-    t = lookup(t, _role(times, "micros", "__pu_micros", "time_key", "pickup_time_key"), "__pu_micros", small=time_small)
-    t = lookup(t, _role(times, "micros", "__do_micros", "time_key", "dropoff_time_key"), "__do_micros", small=time_small)
+    t = lookup(t, _role(times, "micros", "__pu_micros", "time_key", "pickup_time_key"), "__pu_micros", small=fits("dim_time"))
+    t = lookup(t, _role(times, "micros", "__do_micros", "time_key", "dropoff_time_key"), "__do_micros", small=fits("dim_time"))
     dates = dims["dim_date"]
-    date_small = fits_broadcast(dates)
-    t = lookup(t, _role(dates, "date", "__pu_date", "date_key", "pickup_date_key"), "__pu_date", small=date_small)
-    t = lookup(t, _role(dates, "date", "__do_date", "date_key", "dropoff_date_key"), "__do_date", small=date_small)
-    t = lookup(t, dims["dim_ratecode"].select("ratecode_id", "ratecode_key"), "ratecode_id")
-    t = lookup(t, dims["dim_payment"].select("payment_type", "payment_key"), "payment_type")
-    t = lookup(t, _role(dims["dim_trip_type"], "trip_type_id", "trip_type", "trip_type_key", "trip_type_key"), "trip_type", "left")
+    t = lookup(t, _role(dates, "date", "__pu_date", "date_key", "pickup_date_key"), "__pu_date", small=fits("dim_date"))
+    t = lookup(t, _role(dates, "date", "__do_date", "date_key", "dropoff_date_key"), "__do_date", small=fits("dim_date"))
+    t = lookup(t, dims["dim_ratecode"].select("ratecode_id", "ratecode_key"), "ratecode_id", small=fits("dim_ratecode"))
+    t = lookup(t, dims["dim_payment"].select("payment_type", "payment_key"), "payment_type", small=fits("dim_payment"))
+    trip_types = _role(dims["dim_trip_type"], "trip_type_id", "trip_type", "trip_type_key", "trip_type_key")
+    t = lookup(t, trip_types, "trip_type", "left", small=fits("dim_trip_type"))
     return t.select(
         "taxi_type_key",
         "vendor_key",
@@ -76,6 +82,6 @@ def unkeyed_fact(filtered: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def fct_trips(filtered: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fct_trips(filtered: DataFrame, dims: dict[str, DataFrame], small: dict[str, bool] | None = None) -> DataFrame:
     """The keyed fact; trip_key numbers all rows 1..N without gaps."""
-    return row_key(unkeyed_fact(filtered, dims), "trip_key")
+    return row_key(unkeyed_fact(filtered, dims, small), "trip_key")

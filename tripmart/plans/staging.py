@@ -38,27 +38,31 @@ def _stage(scanned: DataFrame, fleet: str, tail) -> DataFrame:
     return scanned.select(*cols, *tail)
 
 
+def _tail(fleet: str) -> list:
+    if fleet == YELLOW:
+        # Yellow carries both fees and no trip type.
+        return [F.col("congestion_surcharge"), F.col("airport_fee"), F.lit(None).cast("int").alias("trip_type")]
+    # Green's stored congestion surcharge is not read; it has no airport fee.
+    return [
+        F.lit(None).cast("double").alias("congestion_surcharge"),
+        F.lit(None).cast("double").alias("airport_fee"),
+        F.col("trip_type"),
+    ]
+
+
 def stg_yellow(scanned: DataFrame) -> DataFrame:
     """Yellow trips in the staged schema; trip_type is always NULL."""
-    return _stage(
-        scanned,
-        YELLOW,
-        [
-            F.col("congestion_surcharge").alias("congestion_surcharge"),
-            F.col("airport_fee").alias("airport_fee"),
-            F.lit(None).cast("int").alias("trip_type"),
-        ],
-    )
+    return _stage(scanned, YELLOW, _tail(YELLOW))
 
 
 def stg_green(scanned: DataFrame) -> DataFrame:
     """Green trips in the staged schema; both fees are always NULL."""
-    return _stage(
-        scanned,
-        GREEN,
-        [
-            F.lit(None).cast("double").alias("congestion_surcharge"),
-            F.lit(None).cast("double").alias("airport_fee"),
-            F.col("trip_type").alias("trip_type"),
-        ],
-    )
+    return _stage(scanned, GREEN, _tail(GREEN))
+
+
+def with_delivery(scanned: DataFrame, fleet: str) -> DataFrame:
+    """Unified rows of one fleet (repeats kept) plus the delivery keys file_year and file_month."""
+    from tripmart.plans.trips import tag
+
+    keys = ["file_year", "file_month"]
+    return tag(_stage(scanned, fleet, _tail(fleet) + [F.col(k) for k in keys]), fleet, extra=keys)

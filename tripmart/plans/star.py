@@ -13,25 +13,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.rules import passes_all
+from tripmart.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
+from tripmart.operators.keys import materialize
 from tripmart.plans import dimensions, fact, reports, staging, trips
 from tripmart.schemas import GREEN, REPORT_TABLES, STAR_TABLES, YELLOW
 from tripmart.sources.tables import read_table, write_table
 
 
-def model(scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The eight dimensions (checkpointed; dim_time with its micros) and the valid trips."""
+def model(
+    scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame
+) -> tuple[dict[str, DataFrame], DataFrame, dict[str, bool]]:
+    """The eight dimensions (dim_time with its micros), the valid trips, and which
+    dimensions are small enough to broadcast.
+
+    All trip-derived dimensions come from one checkpointed value domain, whose
+    per-kind counts give every dimension's size in one small job.
+    """
     union = trips.tagged_union(staging.stg_green(scanned_green), staging.stg_yellow(scanned_yellow))
-    domain = dimensions.value_domain(union.where(passes_all())).checkpoint(eager=True)
-    dims = {name: df.checkpoint(eager=True) for name, df in dimensions.dimensions_from_domain(domain, zones_clean).items()}
-    return dims, trips.filtered_trips(union.distinct())
+    domain = materialize(dimensions.value_domain(union.where(passes_all())))
+    sizes = {r["kind"]: r["n"] for r in domain.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    dims = dimensions.dimensions_from_domain(domain, zones_clean)
+    small = {
+        name: sizes.get(kind, 0) <= BROADCAST_ROW_LIMIT
+        for name, kind in [
+            ("dim_date", "date"),
+            ("dim_time", "time"),
+            ("dim_vendors", "vendor"),
+            ("dim_payment", "payment"),
+            ("dim_ratecode", "ratecode"),
+            ("dim_trip_type", "trip_type"),
+        ]
+    }
+    small["dim_location"] = fits_broadcast(dims["dim_location"])
+    small["dim_taxi_type"] = True
+    return dims, trips.filtered_trips(union.distinct()), small
 
 
 def star_tables(scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame) -> dict[str, DataFrame]:
     """The nine star tables, computed but not stored."""
-    dims, filtered = model(scanned_yellow, scanned_green, zones_clean)
+    dims, filtered, small = model(scanned_yellow, scanned_green, zones_clean)
     tables = dict(dims)
     tables["dim_time"] = dims["dim_time"].drop("micros")
-    tables["fct_trips"] = fact.fct_trips(filtered, dims)
+    tables["fct_trips"] = fact.fct_trips(filtered, dims, small)
     return tables
 
 

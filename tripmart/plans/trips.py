@@ -18,8 +18,8 @@ from tripmart.functions.rules import failed_rules, passes_all
 from tripmart.schemas import GREEN, UNIFIED_COLUMNS, YELLOW
 
 
-def tag(staged: DataFrame, fleet: str) -> DataFrame:
-    """Staged rows of one fleet in the unified layout, repeats kept."""
+def tag(staged: DataFrame, fleet: str, extra: list[str] = ()) -> DataFrame:
+    """Staged rows of one fleet in the unified layout, repeats kept (plus `extra` columns)."""
     cols = []
     for name in UNIFIED_COLUMNS:
         if name == "taxi_type":
@@ -28,7 +28,7 @@ def tag(staged: DataFrame, fleet: str) -> DataFrame:
             cols.append(duration_seconds("pu_timestamp", "do_timestamp").alias(name))
         else:
             cols.append(F.col(name))
-    return staged.select(*cols)
+    return staged.select(*cols, *extra)
 
 
 def tagged_union(stg_green: DataFrame, stg_yellow: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ whole of those tables. Nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.plans import dimensions, fact, inputs, reports, staging, star, trips
-from tripmart.schemas import GREEN, YELLOW
+from tripmart.plans import analytics, approximate, dimensions, fact, flows, inputs, quality, reports, staging, star, trips
+from tripmart.schemas import GREEN, PICKUP_FIELD, YELLOW
 
 
 # Scans and staging -----------------------------------------------------------------
@@ -107,14 +108,14 @@ def model(spark: SparkSession, source_dir: str):
 
 
 def fct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    dims, filtered = model(spark, source_dir)
-    return fact.fct_trips(filtered, dims)
+    dims, filtered, small = model(spark, source_dir)
+    return fact.fct_trips(filtered, dims, small)
 
 
 def _report(spark: SparkSession, source_dir: str, build) -> DataFrame:
     # Reports never read trip_key, so they use the fact before keys are numbered.
-    dims, filtered = model(spark, source_dir)
-    return build(fact.unkeyed_fact(filtered, dims), dims)
+    dims, filtered, small = model(spark, source_dir)
+    return build(fact.unkeyed_fact(filtered, dims, small), dims)
 
 
 def report_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,3 +132,109 @@ def report_yellow_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_green_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     return _report(spark, source_dir, lambda f, d: reports.report_top_zones(f, d["dim_location"], d["dim_taxi_type"], GREEN))
+
+
+# Data quality -------------------------------------------------------------------------
+
+
+def _tagged_with_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unified rows of both fleets, repeats kept, with their delivery keys."""
+    return staging.with_delivery(inputs.scanned_green(spark, source_dir), GREEN).unionByName(
+        staging.with_delivery(inputs.scanned_yellow(spark, source_dir), YELLOW)
+    )
+
+
+def rule_failure_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.rule_failure_counts(inputs.all_trips(spark, source_dir))
+
+
+def duplicate_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_trip_counts(_tagged_with_delivery(spark, source_dir))
+
+
+def late_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_trip_counts(inputs.scanned_green(spark, source_dir), GREEN, PICKUP_FIELD[GREEN]).unionByName(
+        quality.late_trip_counts(inputs.scanned_yellow(spark, source_dir), YELLOW, PICKUP_FIELD[YELLOW])
+    )
+
+
+def unknown_zone_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unknown_zone_trips(inputs.filtered_trips(spark, source_dir), inputs.clean_zones(spark, source_dir))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_profile(inputs.scanned_green(spark, source_dir), GREEN).unionByName(
+        quality.null_profile(inputs.scanned_yellow(spark, source_dir), YELLOW)
+    )
+
+
+def zone_lookup_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.zone_lookup_conflicts(inputs.clean_zones(spark, source_dir))
+
+
+def _built_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    dims, filtered, small = model(spark, source_dir)
+    out = dict(dims)
+    out["dim_time"] = dims["dim_time"].drop("micros")
+    out["fct_trips"] = fact.fct_trips(filtered, dims, small)
+    return out
+
+
+def fact_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.fact_key_integrity(_built_star(spark, source_dir))
+
+
+def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _built_star(spark, source_dir)
+    f, taxi = s["fct_trips"], s["dim_taxi_type"]
+    return quality.report_reconciliation(
+        f, taxi, reports.report_peak_hours(f, s["dim_time"], taxi), reports.report_monthly_revenue(f, s["dim_date"], taxi)
+    )
+
+
+# Analysis over valid trips ----------------------------------------------------------------
+
+
+def _over_filtered(build):
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        return build(inputs.filtered_trips(spark, source_dir))
+
+    run.__doc__ = build.__doc__
+    return run
+
+
+daily_trips_revenue = _over_filtered(analytics.daily_trips_revenue)
+hourly_zone_demand = _over_filtered(analytics.hourly_zone_demand)
+zone_pair_trip_counts = _over_filtered(analytics.zone_pair_trip_counts)
+fare_stats_by_ratecode = _over_filtered(analytics.fare_stats_by_ratecode)
+tip_share_by_payment = _over_filtered(analytics.tip_share_by_payment)
+vendor_monthly_summary = _over_filtered(analytics.vendor_monthly_summary)
+trips_by_weekday_time_of_day = _over_filtered(analytics.trips_by_weekday_time_of_day)
+average_speed_by_hour = _over_filtered(analytics.average_speed_by_hour)
+airport_trip_share = _over_filtered(analytics.airport_trip_share)
+trip_distance_histogram = _over_filtered(analytics.trip_distance_histogram)
+rolling_7day_trips = _over_filtered(analytics.rolling_7day_trips)
+zone_net_flow = _over_filtered(analytics.zone_net_flow)
+approx_distinct_zone_pairs = _over_filtered(approximate.approx_distinct_zone_pairs)
+approx_trip_percentiles = _over_filtered(approximate.approx_trip_percentiles)
+approx_top_pickup_zones = _over_filtered(approximate.approx_top_pickup_zones)
+stratified_trip_sample = _over_filtered(approximate.stratified_trip_sample)
+
+
+# Analysis over the star -------------------------------------------------------------------
+
+
+def borough_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _report(spark, source_dir, lambda f, d: analytics.borough_flows(f, d["dim_location"], d["dim_taxi_type"]))
+
+
+def top_zones_per_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _report(spark, source_dir, lambda f, d: analytics.top_zones_per_borough(f, d["dim_date"], d["dim_location"]))
+
+
+def month_over_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.month_over_month_revenue(report_monthly_revenue(spark, source_dir))
+
+
+def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _report(spark, source_dir, lambda f, d: flows.zone_flow_rank(f))
