@@ -17,7 +17,8 @@ from tripmart.functions import clock
 from tripmart.operators.joins import lookup
 from tripmart.schemas import FLEETS
 
-_ONE = F.lit(1)
+def _one():
+    return F.lit(1)
 
 
 def _pickup_date():
@@ -27,7 +28,7 @@ def _pickup_date():
 def daily_trips_revenue(filtered: DataFrame) -> DataFrame:
     """Trips, revenue, distance and mean duration per fleet and wall-clock pickup date."""
     return filtered.groupBy("taxi_type", _pickup_date().alias("pickup_date")).agg(
-        F.count(_ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.sum("total_amount").alias("revenue"),
         F.sum("trip_distance_in_miles").alias("distance"),
         F.avg("trip_duration_seconds").alias("avg_duration_seconds"),
@@ -38,13 +39,13 @@ def hourly_zone_demand(filtered: DataFrame) -> DataFrame:
     """Trips and revenue per fleet, pickup zone, pickup date and pickup hour."""
     return filtered.groupBy(
         "taxi_type", "pu_location_id", _pickup_date().alias("pickup_date"), F.hour("pu_timestamp").alias("pickup_hour")
-    ).agg(F.count(_ONE).alias("trips"), F.sum("total_amount").alias("revenue"))
+    ).agg(F.count(_one()).alias("trips"), F.sum("total_amount").alias("revenue"))
 
 
 def zone_pair_trip_counts(filtered: DataFrame) -> DataFrame:
     """Origin-destination matrix: trips, fare and distance per fleet and zone pair."""
     return filtered.groupBy("taxi_type", "pu_location_id", "do_location_id").agg(
-        F.count(_ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.sum("fare_amount").alias("fare_total"),
         F.sum("trip_distance_in_miles").alias("distance_total"),
     )
@@ -54,7 +55,7 @@ def fare_stats_by_ratecode(filtered: DataFrame) -> DataFrame:
     """Fare statistics per fleet and rate code; fare per mile skips NaN distances."""
     measured = ~F.isnan("trip_distance_in_miles")
     return filtered.groupBy("taxi_type", "ratecode_id").agg(
-        F.count(_ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.min("fare_amount").alias("min_fare"),
         F.max("fare_amount").alias("max_fare"),
         F.avg("fare_amount").alias("avg_fare"),
@@ -71,8 +72,8 @@ def tip_share_by_payment(filtered: DataFrame) -> DataFrame:
         filtered.where(~F.isnan("tip_amount"))
         .groupBy("taxi_type", "payment_type")
         .agg(
-            F.count(_ONE).alias("trips"),
-            F.count(F.when(F.col("tip_amount") > 0, _ONE)).alias("tipped_trips"),
+            F.count(_one()).alias("trips"),
+            F.count(F.when(F.col("tip_amount") > 0, _one())).alias("tipped_trips"),
             F.sum("tip_amount").alias("tip_total"),
             F.sum("fare_amount").alias("fare_total"),
         )
@@ -85,7 +86,7 @@ def vendor_monthly_summary(filtered: DataFrame) -> DataFrame:
     return filtered.groupBy(
         "taxi_type", "vendor_id", F.year("pu_timestamp").alias("pickup_year"), F.month("pu_timestamp").alias("pickup_month")
     ).agg(
-        F.count(_ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.sum("passenger_count").cast("long").alias("passengers"),
         F.sum("total_amount").alias("revenue"),
         F.avg("trip_distance_in_miles").alias("avg_distance"),
@@ -99,7 +100,7 @@ def trips_by_weekday_time_of_day(filtered: DataFrame) -> DataFrame:
         clock.weekday_name(_pickup_date()).alias("day_of_week"),
         clock.part_of_day(F.hour("pu_timestamp")).alias("time_of_day"),
     ).agg(
-        F.count(_ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.avg("trip_duration_seconds").alias("avg_duration_seconds"),
         F.sum("total_amount").alias("revenue"),
     )
@@ -111,7 +112,7 @@ def average_speed_by_hour(filtered: DataFrame) -> DataFrame:
         filtered.where(~F.isnan("trip_distance_in_miles"))
         .groupBy("taxi_type", F.hour("pu_timestamp").alias("pickup_hour"))
         .agg(
-            F.count(_ONE).alias("trips"),
+            F.count(_one()).alias("trips"),
             F.sum("trip_distance_in_miles").alias("total_miles"),
             F.sum(F.col("trip_duration_seconds") / 3600.0).alias("total_hours"),
         )
@@ -125,8 +126,8 @@ def airport_trip_share(filtered: DataFrame) -> DataFrame:
     return (
         filtered.groupBy("taxi_type", F.year("pu_timestamp").alias("pickup_year"), F.month("pu_timestamp").alias("pickup_month"))
         .agg(
-            F.count(_ONE).alias("trips"),
-            F.count(F.when(airport, _ONE)).alias("airport_trips"),
+            F.count(_one()).alias("trips"),
+            F.count(F.when(airport, _one())).alias("airport_trips"),
             F.sum(F.coalesce(F.col("airport_fee"), F.lit(0.0))).alias("airport_fee_total"),
         )
         .select(
@@ -150,7 +151,7 @@ def distance_band(c):
 def trip_distance_histogram(filtered: DataFrame) -> DataFrame:
     """Trips and mean fare per fleet and distance band."""
     return filtered.groupBy("taxi_type", distance_band(F.col("trip_distance_in_miles")).alias("band")).agg(
-        F.count(_ONE).alias("trips"), F.avg("fare_amount").alias("avg_fare")
+        F.count(_one()).alias("trips"), F.avg("fare_amount").alias("avg_fare")
     )
 
 
@@ -161,7 +162,7 @@ def rolling_7day_trips(filtered: DataFrame) -> DataFrame:
     over one row per fleet and day.
     """
     daily = filtered.groupBy("taxi_type", _pickup_date().alias("pickup_date")).agg(
-        F.count(_ONE).alias("trips"), F.sum("total_amount").alias("revenue")
+        F.count(_one()).alias("trips"), F.sum("total_amount").alias("revenue")
     )
     week = Window.partitionBy("taxi_type").orderBy(F.unix_date("pickup_date")).rangeBetween(-6, 0)
     return daily.select(
@@ -200,7 +201,7 @@ def borough_flows(fact: DataFrame, dim_location: DataFrame, dim_taxi_type: DataF
     do = dim_location.select(F.col("location_key").alias("dropoff_location_key"), F.col("borough").alias("dropoff_borough"))
     rows = lookup(lookup(rows, pu, "pickup_location_key"), do, "dropoff_location_key")
     return rows.groupBy("taxi_type", "pickup_borough", "dropoff_borough").agg(
-        F.count(_ONE).alias("trips"), F.sum("total_amount").alias("revenue")
+        F.count(_one()).alias("trips"), F.sum("total_amount").alias("revenue")
     )
 
 
@@ -214,7 +215,7 @@ def top_zones_per_borough(fact: DataFrame, dim_date: DataFrame, dim_location: Da
     zones = dim_location.select(F.col("location_key").alias("pickup_location_key"), "borough", "zone")
     rows = lookup(lookup(fact.select("pickup_date_key", "pickup_location_key"), dates, "pickup_date_key"), zones, "pickup_location_key")
     counts = rows.groupBy("pickup_year", "pickup_month", "borough", F.col("pickup_location_key").alias("location_key")).agg(
-        F.count(_ONE).alias("trips"), F.min("zone").alias("zone")
+        F.count(_one()).alias("trips"), F.min("zone").alias("zone")
     )
     rank = Window.partitionBy("pickup_year", "pickup_month", "borough").orderBy(F.col("trips").desc())
     return (

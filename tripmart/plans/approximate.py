@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tripmart.schemas import UNIFIED_COLUMNS
 
-_ONE = F.lit(1)
+def _one():
+    return F.lit(1)
 
 
 def _month_keys():
@@ -27,7 +28,7 @@ def approx_distinct_zone_pairs(filtered: DataFrame, rsd: float = 0.01) -> DataFr
     """
     pair = F.struct("pu_location_id", "do_location_id")
     return filtered.groupBy(*_month_keys()).agg(
-        F.count(_ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.approx_count_distinct(pair, rsd).alias("distinct_pairs"),
     )
 
@@ -39,7 +40,7 @@ def approx_trip_percentiles(filtered: DataFrame, accuracy: int = 10_000) -> Data
     n / accuracy.
     """
     grouped = filtered.groupBy(*_month_keys())
-    aggs = [F.count(_ONE).alias("trips")]
+    aggs = [F.count(_one()).alias("trips")]
     exprs = []
     for c, label in [("fare_amount", "fare"), ("trip_distance_in_miles", "distance"), ("trip_duration_seconds", "duration")]:
         value = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
@@ -55,7 +56,7 @@ def approx_top_pickup_zones(filtered: DataFrame, share: float = 0.01) -> DataFra
     and the counts returned are exact (well within any approximation bound); fleet totals
     come from the same small table. NULL ids are ignored.
     """
-    per_zone = filtered.groupBy("taxi_type", "pu_location_id").agg(F.count(_ONE).alias("trips"))
+    per_zone = filtered.groupBy("taxi_type", "pu_location_id").agg(F.count(_one()).alias("trips"))
     totals = per_zone.groupBy("taxi_type").agg(F.sum("trips").alias("__n"))
     return (
         per_zone.join(F.broadcast(totals), "taxi_type")

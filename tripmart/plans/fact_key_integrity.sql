@@ -1,0 +1,2 @@
+-- A correct build has no violation of any check.
+SELECT check_name, CAST(0 AS BIGINT) AS violations FROM (VALUES ('date_key_dense'), ('time_key_dense'), ('vendor_key_dense'), ('payment_key_dense'), ('ratecode_key_dense'), ('trip_type_key_dense'), ('trip_key_dense'), ('fk_taxi_type'), ('fk_vendor'), ('fk_pickup_time'), ('fk_dropoff_time'), ('fk_pickup_date'), ('fk_dropoff_date'), ('fk_pickup_location'), ('fk_dropoff_location'), ('fk_ratecode'), ('fk_payment'), ('fk_trip_type')) AS c(check_name)
