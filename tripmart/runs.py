@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.plans import analytics, approximate, dimensions, fact, flows, inputs, quality, reports, staging, star, trips
+from tripmart.plans import analytics, approximate, dimensions, fact, flows, inputs, learning, quality, reports, staging, star, trips
 from tripmart.schemas import GREEN, PICKUP_FIELD, YELLOW
 
 
@@ -219,6 +219,11 @@ approx_distinct_zone_pairs = _over_filtered(approximate.approx_distinct_zone_pai
 approx_trip_percentiles = _over_filtered(approximate.approx_trip_percentiles)
 approx_top_pickup_zones = _over_filtered(approximate.approx_top_pickup_zones)
 stratified_trip_sample = _over_filtered(approximate.stratified_trip_sample)
+trip_duration_model = _over_filtered(learning.trip_duration_model)
+tip_amount_model = _over_filtered(learning.tip_amount_model)
+zone_demand_clusters = _over_filtered(learning.zone_demand_clusters)
+fare_anomaly_flags = _over_filtered(learning.fare_anomaly_flags)
+zone_demand_forecast = _over_filtered(learning.zone_demand_forecast)
 
 
 # Analysis over the star -------------------------------------------------------------------
