@@ -123,7 +123,18 @@ def dim_taxi_type(spark: SparkSession) -> DataFrame:
 _CODE_COLUMNS = [("vendor", "vendor_id"), ("payment", "payment_type"), ("ratecode", "ratecode_id"), ("trip_type", "trip_type")]
 
 
-def value_domain(trips: DataFrame) -> DataFrame:
+# Domain kind behind each trip-derived dimension.
+DOMAIN_KIND = {
+    "dim_vendors": "vendor",
+    "dim_payment": "payment",
+    "dim_ratecode": "ratecode",
+    "dim_trip_type": "trip_type",
+    "dim_date": "date",
+    "dim_time": "time",
+}
+
+
+def value_domain(trips: DataFrame, kinds: set[str] | None = None) -> DataFrame:
     """Every distinct (kind, value) the trip-derived dimensions need, in one pass.
 
     Kinds are vendor, payment, ratecode, trip_type (NULL kept), date (days since
@@ -131,10 +142,13 @@ def value_domain(trips: DataFrame) -> DataFrame:
     duplicate removal of all_trips, so this pass may read valid rows before it, which
     needs no wide shuffle: each task pre-aggregates its few distinct values.
     """
-    pairs = [F.struct(F.lit(kind).alias("kind"), F.col(c).cast("long").alias("value")) for kind, c in _CODE_COLUMNS]
+    kinds = set(DOMAIN_KIND.values()) if kinds is None else set(kinds)
+    pairs = [F.struct(F.lit(kind).alias("kind"), F.col(c).cast("long").alias("value")) for kind, c in _CODE_COLUMNS if kind in kinds]
     for ts in ("pu_timestamp", "do_timestamp"):
-        pairs.append(F.struct(F.lit("date").alias("kind"), F.unix_date(F.to_date(ts)).cast("long").alias("value")))
-        pairs.append(F.struct(F.lit("time").alias("kind"), clock.micros_of_day(ts).alias("value")))
+        if "date" in kinds:
+            pairs.append(F.struct(F.lit("date").alias("kind"), F.unix_date(F.to_date(ts)).cast("long").alias("value")))
+        if "time" in kinds:
+            pairs.append(F.struct(F.lit("time").alias("kind"), clock.micros_of_day(ts).alias("value")))
     exploded = trips.select(F.explode(F.array(*pairs)).alias("p")).select("p.kind", "p.value")
     keep = F.col("value").isNotNull() | (F.col("kind") == "trip_type")
     return exploded.where(keep).distinct()
@@ -147,6 +161,7 @@ def dimensions_from_domain(domain: DataFrame, zones_clean: DataFrame) -> dict[st
 
     dates = domain.where(F.col("kind") == "date").select(F.date_from_unix_date(F.col("value").cast("int")).alias("date_ts"))
     times = domain.where(F.col("kind") == "time").select(clock.clock_text("value").alias("time_ts"))
+    # Built lazily: a dimension whose kind the domain lacks is simply never used.
     return {
         "dim_date": dim_date(dates),
         "dim_time": dim_time_with_micros(times),

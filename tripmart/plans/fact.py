@@ -23,13 +23,49 @@ def _role(dim: DataFrame, match: str, as_match: str, key: str, as_key: str) -> D
     return dim.select(F.col(match).alias(as_match), F.col(key).alias(as_key))
 
 
-def unkeyed_fact(filtered: DataFrame, dims: dict[str, DataFrame], small: dict[str, bool] | None = None) -> DataFrame:
-    """Fact rows with every key except trip_key.
+# Fact key -> the dimension that provides it.
+KEY_DIMENSIONS = {
+    "taxi_type_key": "dim_taxi_type",
+    "vendor_key": "dim_vendors",
+    "pickup_time_key": "dim_time",
+    "dropoff_time_key": "dim_time",
+    "pickup_date_key": "dim_date",
+    "dropoff_date_key": "dim_date",
+    "ratecode_key": "dim_ratecode",
+    "trip_type_key": "dim_trip_type",
+    "payment_key": "dim_payment",
+}
+ALL_KEYS = [
+    "taxi_type_key",
+    "vendor_key",
+    "pickup_time_key",
+    "dropoff_time_key",
+    "pickup_date_key",
+    "dropoff_date_key",
+    "pickup_location_key",
+    "dropoff_location_key",
+    "ratecode_key",
+    "trip_type_key",
+    "payment_key",
+]
+
+
+def unkeyed_fact(
+    filtered: DataFrame,
+    dims: dict[str, DataFrame],
+    small: dict[str, bool] | None = None,
+    keys: list[str] | None = None,
+) -> DataFrame:
+    """Fact rows with every key except trip_key, or only the listed `keys`.
 
     `dims` maps dimension names to DataFrames; dim_time must carry its micros column.
     `small` says which dimensions may be broadcast; unknown ones are counted here.
+    Leaving keys out changes no row: every valid trip matches exactly one row of each
+    code, date and time dimension, which are built from the same valid trips, so only
+    the location joins (always applied) drop or multiply rows.
     """
     small = dict(small or {})
+    wanted = list(ALL_KEYS if keys is None else keys)
 
     def fits(name: str) -> bool:
         if name not in small:
@@ -53,33 +89,45 @@ def unkeyed_fact(filtered: DataFrame, dims: dict[str, DataFrame], small: dict[st
     loc = dims["dim_location"].select("location_key")
     t = lookup(t, loc.select(F.col("location_key").alias("pu_location_id")), "pu_location_id", small=fits("dim_location"))
     t = lookup(t, loc.select(F.col("location_key").alias("do_location_id")), "do_location_id", small=fits("dim_location"))
-    # Two rows, whatever the data.
-    t = lookup(t, dims["dim_taxi_type"].select("taxi_type", "taxi_type_key"), "taxi_type", small=True)
-    t = lookup(t, dims["dim_vendors"].select("vendor_id", "vendor_key"), "vendor_id", small=fits("dim_vendors"))
-    times = dims["dim_time"]
-    t = lookup(t, _role(times, "micros", "__pu_micros", "time_key", "pickup_time_key"), "__pu_micros", small=fits("dim_time"))
-    t = lookup(t, _role(times, "micros", "__do_micros", "time_key", "dropoff_time_key"), "__do_micros", small=fits("dim_time"))
-    dates = dims["dim_date"]
-    t = lookup(t, _role(dates, "date", "__pu_date", "date_key", "pickup_date_key"), "__pu_date", small=fits("dim_date"))
-    t = lookup(t, _role(dates, "date", "__do_date", "date_key", "dropoff_date_key"), "__do_date", small=fits("dim_date"))
-    t = lookup(t, dims["dim_ratecode"].select("ratecode_id", "ratecode_key"), "ratecode_id", small=fits("dim_ratecode"))
-    t = lookup(t, dims["dim_payment"].select("payment_type", "payment_key"), "payment_type", small=fits("dim_payment"))
-    trip_types = _role(dims["dim_trip_type"], "trip_type_id", "trip_type", "trip_type_key", "trip_type_key")
-    t = lookup(t, trip_types, "trip_type", "left", small=fits("dim_trip_type"))
-    return t.select(
-        "taxi_type_key",
-        "vendor_key",
-        "pickup_time_key",
-        "dropoff_time_key",
-        "pickup_date_key",
-        "dropoff_date_key",
-        F.col("pu_location_id").alias("pickup_location_key"),
-        F.col("do_location_id").alias("dropoff_location_key"),
-        "ratecode_key",
-        "trip_type_key",
-        "payment_key",
-        *FACT_MEASURES,
-    )
+    times, dates = dims["dim_time"], dims["dim_date"]
+    joins = {
+        # Two rows, whatever the data.
+        "taxi_type_key": lambda t: lookup(t, dims["dim_taxi_type"].select("taxi_type", "taxi_type_key"), "taxi_type", small=True),
+        "vendor_key": lambda t: lookup(t, dims["dim_vendors"].select("vendor_id", "vendor_key"), "vendor_id", small=fits("dim_vendors")),
+        "pickup_time_key": lambda t: lookup(
+            t, _role(times, "micros", "__pu_micros", "time_key", "pickup_time_key"), "__pu_micros", small=fits("dim_time")
+        ),
+        "dropoff_time_key": lambda t: lookup(
+            t, _role(times, "micros", "__do_micros", "time_key", "dropoff_time_key"), "__do_micros", small=fits("dim_time")
+        ),
+        "pickup_date_key": lambda t: lookup(
+            t, _role(dates, "date", "__pu_date", "date_key", "pickup_date_key"), "__pu_date", small=fits("dim_date")
+        ),
+        "dropoff_date_key": lambda t: lookup(
+            t, _role(dates, "date", "__do_date", "date_key", "dropoff_date_key"), "__do_date", small=fits("dim_date")
+        ),
+        "ratecode_key": lambda t: lookup(
+            t, dims["dim_ratecode"].select("ratecode_id", "ratecode_key"), "ratecode_id", small=fits("dim_ratecode")
+        ),
+        "payment_key": lambda t: lookup(
+            t, dims["dim_payment"].select("payment_type", "payment_key"), "payment_type", small=fits("dim_payment")
+        ),
+        "trip_type_key": lambda t: lookup(
+            t,
+            _role(dims["dim_trip_type"], "trip_type_id", "trip_type", "trip_type_key", "trip_type_key"),
+            "trip_type",
+            "left",
+            small=fits("dim_trip_type"),
+        ),
+    }
+    for key in ALL_KEYS:
+        if key in wanted and key in joins:
+            t = joins[key](t)
+    out = {
+        "pickup_location_key": F.col("pu_location_id").alias("pickup_location_key"),
+        "dropoff_location_key": F.col("do_location_id").alias("dropoff_location_key"),
+    }
+    return t.select(*[out.get(k, F.col(k)) for k in ALL_KEYS if k in wanted], *FACT_MEASURES)
 
 
 def fct_trips(filtered: DataFrame, dims: dict[str, DataFrame], small: dict[str, bool] | None = None) -> DataFrame:

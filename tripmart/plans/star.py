@@ -21,29 +21,29 @@ from tripmart.sources.tables import read_table, write_table
 
 
 def model(
-    scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame
+    scanned_yellow: DataFrame,
+    scanned_green: DataFrame,
+    zones_clean: DataFrame,
+    needed: list[str] | None = None,
 ) -> tuple[dict[str, DataFrame], DataFrame, dict[str, bool]]:
-    """The eight dimensions (dim_time with its micros), the valid trips, and which
-    dimensions are small enough to broadcast.
+    """The dimensions (dim_time with its micros), the valid trips, and which dimensions
+    are small enough to broadcast.
 
-    All trip-derived dimensions come from one checkpointed value domain, whose
-    per-kind counts give every dimension's size in one small job.
+    All trip-derived dimensions come from one checkpointed value domain, whose per-kind
+    counts give every dimension's size in one small job. `needed` limits the domain to
+    the dimensions a caller reads; the location and fleet dimensions need no domain.
     """
     union = trips.tagged_union(staging.stg_green(scanned_green), staging.stg_yellow(scanned_yellow))
-    domain = materialize(dimensions.value_domain(union.where(passes_all())))
-    sizes = {r["kind"]: r["n"] for r in domain.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    names = list(dimensions.DOMAIN_KIND) if needed is None else [n for n in needed if n in dimensions.DOMAIN_KIND]
+    kinds = {dimensions.DOMAIN_KIND[n] for n in names}
+    sizes: dict[str, int] = {}
+    if kinds:
+        domain = materialize(dimensions.value_domain(union.where(passes_all()), kinds))
+        sizes = {r["kind"]: r["n"] for r in domain.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    else:
+        domain = union.sparkSession.createDataFrame([], "kind string, value bigint")
     dims = dimensions.dimensions_from_domain(domain, zones_clean)
-    small = {
-        name: sizes.get(kind, 0) <= BROADCAST_ROW_LIMIT
-        for name, kind in [
-            ("dim_date", "date"),
-            ("dim_time", "time"),
-            ("dim_vendors", "vendor"),
-            ("dim_payment", "payment"),
-            ("dim_ratecode", "ratecode"),
-            ("dim_trip_type", "trip_type"),
-        ]
-    }
+    small = {name: sizes.get(dimensions.DOMAIN_KIND[name], 0) <= BROADCAST_ROW_LIMIT for name in names}
     small["dim_location"] = fits_broadcast(dims["dim_location"])
     small["dim_taxi_type"] = True
     return dims, trips.filtered_trips(union.distinct()), small

@@ -98,12 +98,13 @@ def dim_trip_type(spark: SparkSession, source_dir: str) -> DataFrame:
 # Star and reports (computed, not stored) -----------------------------------------------
 
 
-def model(spark: SparkSession, source_dir: str):
+def model(spark: SparkSession, source_dir: str, needed: list[str] | None = None):
     """Dimensions of one build over source_dir and the valid trips they describe."""
     return star.model(
         inputs.scanned_yellow(spark, source_dir),
         inputs.scanned_green(spark, source_dir),
         inputs.clean_zones(spark, source_dir),
+        needed,
     )
 
 
@@ -112,26 +113,32 @@ def fct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact.fct_trips(filtered, dims, small)
 
 
-def _report(spark: SparkSession, source_dir: str, build) -> DataFrame:
-    # Reports never read trip_key, so they use the fact before keys are numbered.
-    dims, filtered, small = model(spark, source_dir)
-    return build(fact.unkeyed_fact(filtered, dims, small), dims)
+def _report(spark: SparkSession, source_dir: str, build, keys: list[str]) -> DataFrame:
+    # Reports never read trip_key, so they use the fact before keys are numbered, with
+    # only the keys they read (see fact.unkeyed_fact: leaving keys out changes no row).
+    needed = sorted({fact.KEY_DIMENSIONS[k] for k in keys if k in fact.KEY_DIMENSIONS})
+    dims, filtered, small = model(spark, source_dir, needed)
+    return build(fact.unkeyed_fact(filtered, dims, small, keys), dims)
 
 
 def report_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _report(spark, source_dir, lambda f, d: reports.report_monthly_revenue(f, d["dim_date"], d["dim_taxi_type"]))
+    return _report(spark, source_dir, lambda f, d: reports.report_monthly_revenue(f, d["dim_date"], d["dim_taxi_type"]),
+                   ["taxi_type_key", "pickup_date_key"])
 
 
 def report_peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _report(spark, source_dir, lambda f, d: reports.report_peak_hours(f, d["dim_time"], d["dim_taxi_type"]))
+    return _report(spark, source_dir, lambda f, d: reports.report_peak_hours(f, d["dim_time"], d["dim_taxi_type"]),
+                   ["taxi_type_key", "pickup_time_key"])
 
 
 def report_yellow_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _report(spark, source_dir, lambda f, d: reports.report_top_zones(f, d["dim_location"], d["dim_taxi_type"], YELLOW))
+    return _report(spark, source_dir, lambda f, d: reports.report_top_zones(f, d["dim_location"], d["dim_taxi_type"], YELLOW),
+                   ["taxi_type_key", "pickup_location_key"])
 
 
 def report_green_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _report(spark, source_dir, lambda f, d: reports.report_top_zones(f, d["dim_location"], d["dim_taxi_type"], GREEN))
+    return _report(spark, source_dir, lambda f, d: reports.report_top_zones(f, d["dim_location"], d["dim_taxi_type"], GREEN),
+                   ["taxi_type_key", "pickup_location_key"])
 
 
 # Data quality -------------------------------------------------------------------------
@@ -230,11 +237,13 @@ zone_demand_forecast = _over_filtered(learning.zone_demand_forecast)
 
 
 def borough_flows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _report(spark, source_dir, lambda f, d: analytics.borough_flows(f, d["dim_location"], d["dim_taxi_type"]))
+    return _report(spark, source_dir, lambda f, d: analytics.borough_flows(f, d["dim_location"], d["dim_taxi_type"]),
+                   ["taxi_type_key", "pickup_location_key", "dropoff_location_key"])
 
 
 def top_zones_per_borough(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _report(spark, source_dir, lambda f, d: analytics.top_zones_per_borough(f, d["dim_date"], d["dim_location"]))
+    return _report(spark, source_dir, lambda f, d: analytics.top_zones_per_borough(f, d["dim_date"], d["dim_location"]),
+                   ["pickup_date_key", "pickup_location_key"])
 
 
 def month_over_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,4 +251,4 @@ def month_over_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _report(spark, source_dir, lambda f, d: flows.zone_flow_rank(f))
+    return _report(spark, source_dir, lambda f, d: flows.zone_flow_rank(f), ["pickup_location_key", "dropoff_location_key"])
