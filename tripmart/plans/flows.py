@@ -43,25 +43,21 @@ def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e
     )
     moves = materialize(moves.unionByName(dangling))
     steps = max(1, math.ceil(math.log(tolerance / 2) / math.log(damping)))
+    zero = nodes.select(F.col("node").alias("dst"), F.lit(0.0).alias("inflow"))
+    everything = Window.partitionBy()
     score = nodes.select("node", F.lit(1.0 / n).alias("score"))
     for step in range(1, steps + 1):
-        spread = score.join(F.broadcast(moves), score["node"] == moves["src"]).groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("p")).alias("inflow")
+        # One reference to the previous scores per step keeps the plan linear in steps.
+        sent = score.join(F.broadcast(moves), score["node"] == moves["src"]).select(
+            "dst", (F.col("score") * F.col("p")).alias("inflow")
         )
-        # A global aggregate: exactly one row, joined on a constant key.
-        lost = spread.where(F.col("dst").isNull()).agg(F.sum("inflow").alias("lost")).withColumn("__k", F.lit(0))
-        arrived = spread.where(F.col("dst").isNotNull()).select(F.col("dst").alias("node"), "inflow")
-        score = (
-            nodes.join(arrived, "node", "left")
-            .withColumn("__k", F.lit(0))
-            .join(F.broadcast(lost), "__k", "left")
-            .select(
-                "node",
-                (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.coalesce("lost", F.lit(0.0)) / F.lit(n))
-                ).alias("score"),
-            )
+        # Every node gets a row (zero-padded); the NULL row holds the dangling mass,
+        # read by a window over these at most N + 1 rows.
+        totals = sent.unionByName(zero).groupBy("dst").agg(F.sum("inflow").alias("inflow"))
+        lost = F.coalesce(F.sum(F.when(F.col("dst").isNull(), F.col("inflow"))).over(everything), F.lit(0.0))
+        score = totals.select("dst", "inflow", lost.alias("lost")).where(F.col("dst").isNotNull()).select(
+            F.col("dst").alias("node"),
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("inflow") + F.col("lost") / F.lit(n))).alias("score"),
         )
         if step % checkpoint_every == 0:
             score = materialize(score)
