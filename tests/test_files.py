@@ -22,12 +22,10 @@ def _file(path, columns):
 
 def test_scan_reads_extensionless_files_with_drifting_types(spark):
     root = tempfile.mkdtemp()
-    ts = pa.array([None], pa.timestamp("us"))
     _file(f"{root}/yellow/2024/01", {"VendorID": pa.array([1, 2], pa.int32()), "passenger_count": pa.array([1, None], pa.int64()),
                                       "Airport_fee": [1.25, 0.0], "extra_field": ["x", "y"], "store_and_fwd_flag": ["Y", "n "]})
     _file(f"{root}/yellow/2024/02", {"VendorID": pa.array([1.0, 2.0]), "passenger_count": pa.array([2.5, -2.5]),
                                       "tpep_pickup_datetime": pa.array([None, None], pa.timestamp("us")), "store_and_fwd_flag": ["1", "maybe"]})
-    del ts
     rows = scan_trips(spark, f"{root}/yellow", YELLOW).orderBy("file_month", "VendorID").collect()
     assert [(r.file_year, r.file_month) for r in rows] == [(2024, 1), (2024, 1), (2024, 2), (2024, 2)]
     assert [r.passenger_count for r in rows] == [1, None, 3, -3]

@@ -7,8 +7,6 @@ rows per group and task whatever the input size.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,7 +192,3 @@ def report_reconciliation(fact: DataFrame, dim_taxi_type: DataFrame, peak_hours:
         F.coalesce("fact_revenue", F.lit(0.0)).alias("fact_revenue"),
         F.coalesce("month_revenue", F.lit(0.0)).alias("month_revenue"),
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
