@@ -11,8 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def rules() -> list[tuple[int, Column]]:
-    """(rule number, predicate) pairs; a predicate is TRUE exactly when the rule holds."""
+def _raw_rules() -> list[tuple[int, Column]]:
     c = F.col
     raw = [
         (1, c("vendor_id").isin(1, 2)),
@@ -31,14 +30,26 @@ def rules() -> list[tuple[int, Column]]:
         (14, (c("congestion_surcharge") >= 0) | c("congestion_surcharge").isNull()),
         (15, (c("airport_fee") >= 0) | c("airport_fee").isNull()),
     ]
-    # A NULL comparison is "not true": the rule fails.
-    return [(n, F.coalesce(p, F.lit(False))) for n, p in raw]
+    return raw
+
+
+def rules() -> list[tuple[int, Column]]:
+    """(rule number, predicate) pairs; a predicate is TRUE exactly when the rule holds.
+
+    A NULL comparison is "not true": the rule fails, so each predicate is never NULL.
+    """
+    return [(n, F.coalesce(p, F.lit(False))) for n, p in _raw_rules()]
 
 
 def passes_all() -> Column:
-    """TRUE when every rule holds."""
+    """A filter that keeps exactly the rows for which every rule holds.
+
+    The plain comparisons are ANDed: a filter drops NULL as it drops FALSE, and plain
+    comparisons on scanned columns are pushed into the Parquet reader (row groups whose
+    statistics rule a row out are skipped).
+    """
     expr = None
-    for _, p in rules():
+    for _, p in _raw_rules():
         expr = p if expr is None else expr & p
     return expr
 
