@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.plans import analytics, approximate, dimensions, fact, flows, inputs, learning, quality, reports, staging, star, trips
+from tripmart.plans import analytics, approximate, dimensions, fact, flows, inputs, learning, quality, reports, staging, star, trips, views
 from tripmart.schemas import GREEN, PICKUP_FIELD, YELLOW
 
 
@@ -252,3 +252,8 @@ def month_over_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return _report(spark, source_dir, lambda f, d: flows.zone_flow_rank(f), ["pickup_location_key", "dropoff_location_key"])
+
+
+def layer_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the unstored models, queried by SQL through their registered views."""
+    return views.layer_view_counts(spark, source_dir)
