@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -31,3 +32,20 @@ def add_columns(docs: DataFrame, text: str, outputs: str, make: Callable[[pa.Rec
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in places] + make(part), names=names)
 
     return docs.mapInArrow(run, StructType([docs.schema[c] for c in kept] + added.fields))
+
+
+def grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows with the same integer `key`; rows must be sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if a == b:
+                continue
+            if held and held[-1].column(key)[0] != batch.column(key)[a]:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.concat_batches(held)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import SLICE_BYTES
+from tripmart.llm.batches import SLICE_BYTES, grouped
 from tripmart.llm.components import connected_components
 from tripmart.llm.words import find_words, mixed, run_hashes, text_slices
 from tripmart.session import checkpoint_root
@@ -26,7 +26,9 @@ MANTISSA_BITS = 10
 BAND = 4
 #: Chance that registers of two unrelated texts of equal length agree.
 COLLISION = 2.0**-MANTISSA_BITS / 2
-#: Documents of one bucket that are compared with others in one go.
+#: Cells of the table that tells rare shingles from common ones: 8 MB.
+COUNT_BITS = 20
+#: Documents that are compared with as many others in one go.
 BLOCK = 512
 #: For each bucket, the order in which an empty one borrows from others.
 _LENDERS = np.argsort(mixed(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1)
@@ -109,11 +111,15 @@ def plausible_pairs(pairs: DataFrame, known: DataFrame, threshold: float) -> Dat
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row (doc, text) for each wanted doc."""
+    return docs.join(wanted.distinct(), "doc").dropDuplicates(["doc"])
+
+
+def confirmed_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose full shingle sets are similar enough, in whole numbers."""
     pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).join(wanted, "doc").dropDuplicates(["doc"])
+    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,50 +135,87 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, s
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").checkpoint()
 
 
-def unresolved_pairs(members: DataFrame, known: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """Plausible pairs of a bucket whose documents aren't connected yet.
+def open_documents(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents of buckets that were compared with a centre only and aren't all connected."""
+    placed = members.join(components, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    still_open = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("n > 2 and low < high")
+    return members.join(still_open, "key").select("doc")
+
+
+def rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """So many of each document's rarest shingles that two linked documents share one.
+
+    If a set must have c of its n shingles in common with another, then of any n - c + 1 of
+    them, taken in an order that is the same for all documents, one is shared. Rare ones first
+    makes an edited copy start with its own edits. The order comes from counts in a table of
+    fixed size; shingles that share a cell only make it less sharp. Returns doc, key (the
+    shingle), and `left`, the number of the document's shingles from this one on.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, 1, SLICE_BYTES):
+                cells, n = np.unique(np.concatenate(shingle_sets(part.column(1), size)) >> np.uint64(64 - COUNT_BITS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int64)), pa.array(n.astype(np.int64))], ["cell", "n"])
+
+    counted = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, 1, SLICE_BYTES):
+                keys, left, length = [], [], []
+                for s in shingle_sets(part.column(1), size):
+                    needed = len(s) + 1 - -(-percent * len(s) // 100)
+                    order = np.argsort(shared.value[s >> np.uint64(64 - COUNT_BITS)], kind="stable")[:needed]
+                    keys.append(s[order])
+                    left.append(len(s) - np.arange(len(order)))
+                    length.append(len(order))
+                doc = np.repeat(part.column(0).to_numpy(), length)
+                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(left))], ["doc", "key", "left"])
+
+    return texts.mapInArrow(rarest, "doc long, key long, left long")
 
-    Documents outside the component of the bucket's centre are compared with all others in
-    the bucket, block by block, so that a task never holds more than two blocks.
+
+def unconnected_pairs(rare: DataFrame, known: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Plausible pairs that share a rare shingle and aren't connected yet.
+
+    Documents outside the largest component that has the shingle are compared with all others
+    that have it, block by block, so that a task never holds more than two blocks.
     """
-    placed = members.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    main = placed.where("doc = centre").select("key", F.col("component").alias("main"))
-    placed = placed.join(main, "key").withColumn("apart", F.col("component") != F.col("main"))
-    open_buckets = placed.groupBy("key").agg(F.count_if("apart").alias("n_apart"), F.count("*").alias("n_all")).where("n_apart > 0 and n_all > 2")
+    threshold = percent / 100
+    sizes = components.groupBy("component").agg(F.count("*").alias("members"))
+    placed = rare.join(components.join(sizes, "component"), "doc", "left").withColumns({"component": F.coalesce("component", "doc"), "members": F.coalesce("members", F.lit(1))}).checkpoint()
+    largest = placed.groupBy("key").agg(F.max(F.struct("members", "component")).alias("largest"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = placed.join(largest.select("key", F.col("largest.component").alias("main")), "key").withColumn("apart", F.col("component") != F.col("main")).checkpoint()
+    counts = placed.groupBy("key").agg(F.count_if("apart").alias("n_apart"), F.count("*").alias("n_all"))
     blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
-    placed = placed.join(open_buckets, "key").withColumn("draw", F.xxhash64("doc"))
+    placed = placed.join(counts, "key").withColumn("draw", F.xxhash64("doc"))
     own = lambda n: F.pmod(F.col("draw"), blocks(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
-    apart = placed.where("apart").select("key", "doc", "component", F.lit(True).alias("apart"), own("n_apart").alias("i"), every("n_all").alias("j"))
-    others = placed.select("key", "doc", "component", F.lit(False).alias("apart"), own("n_all").alias("j"), every("n_apart").alias("i"))
-    rows = apart.unionByName(others).join(known.select("doc", "n", "bands"), "doc")
-    rows = rows.select(F.xxhash64("key", "i", "j").alias("task"), "apart", "doc", "component", "n", "bands").repartition("task").sortWithinPartitions("task")
-
-    def compare(group: pa.Table) -> pa.RecordBatch:
-        group = group.combine_chunks()
-        doc, component, n = (group.column(c).to_numpy() for c in ("doc", "component", "n"))
-        held, apart = as_registers(group.column("bands").combine_chunks()), group.column("apart").to_numpy()
+    apart = placed.where("apart").select("key", "doc", "component", "left", F.lit(True).alias("apart"), own("n_apart").alias("i"), every("n_all").alias("j"))
+    others = placed.select("key", "doc", "component", "left", F.lit(False).alias("apart"), own("n_all").alias("j"), every("n_apart").alias("i"))
+    rows = apart.unionByName(others).join(known.select("doc", "n", "bands").dropDuplicates(["doc"]), "doc")
+    rows = rows.select(F.xxhash64("key", "i", "j").alias("task"), "apart", "doc", "component", "left", "n", "bands").repartition("task").sortWithinPartitions("task")
+
+    def compare(group: pa.RecordBatch) -> pa.RecordBatch:
+        doc, component, n, left = (group.column(c).to_numpy() for c in ("doc", "component", "n", "left"))
+        held, apart = as_registers(group.column("bands")), group.column("apart").to_numpy()
         right, a, b = np.flatnonzero(~apart), [], []
         for i in np.flatnonzero(apart):
-            yes = right[plausible(held[right], held[i], n[right], n[i], threshold) & (component[right] != component[i])]
+            # If this is the first shingle that a pair shares, what is left bounds all they share.
+            enough = (100 + percent) * np.minimum(left[right], left[i]) >= percent * (n[right] + n[i])
+            yes = right[enough & (component[right] != component[i])]
+            yes = yes[plausible(held[yes], held[i], n[yes], n[i], threshold)]
             a.append(np.minimum(doc[yes], doc[i]))
             b.append(np.maximum(doc[yes], doc[i]))
         empty = [np.zeros(0, np.int64)]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a + empty)), pa.array(np.concatenate(b + empty))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            tasks = batch.column("task").to_numpy()
-            cuts = [0, *(np.flatnonzero(tasks[1:] != tasks[:-1]) + 1).tolist(), len(tasks)]
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                part = batch.slice(a, b - a)
-                if held and held[-1].column("task")[0] != part.column("task")[0]:
-                    yield compare(pa.Table.from_batches(held))
-                    held = []
-                held.append(part)
-        if held:
-            yield compare(pa.Table.from_batches(held))
+        return map(compare, grouped(batches, "task"))
 
     return rows.mapInArrow(run, "a long, b long")
 
@@ -187,7 +230,8 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "do
 
     Texts with equal sets are joined first, so any number of exact copies costs one comparison.
     In each bucket all documents are compared with one centre, the one that shares most
-    buckets. Only those left unconnected are then compared with the rest of their bucket.
+    buckets. Where that leaves documents unconnected, those that share a rare shingle are
+    compared too, which finds every remaining link between them.
     """
     checkpoint_root(docs.sparkSession)
     threshold = percent / 100
@@ -200,10 +244,13 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "do
     centres = members.join(central, "doc").groupBy("key").agg(F.max_by("doc", F.struct("weight", "doc")).alias("centre"))
     members = members.join(centres, "key").checkpoint()
 
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     stars = members.where("doc != centre").select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
-    links = confirmed_links(plausible_pairs(stars, known, threshold), docs, doc_id, text, shingle_words, percent)
-    rest = unresolved_pairs(members, known, connected_components(links), threshold)
-    links = links.unionByName(confirmed_links(rest, docs, doc_id, text, shingle_words, percent))
+    links = confirmed_links(plausible_pairs(stars, known, threshold), texts, shingle_words, percent)
+    components = connected_components(links).withColumnRenamed("node", "doc")
+    texts = texts_of(texts, open_documents(members, components)).checkpoint()
+    rest = unconnected_pairs(rare_shingles(texts, shingle_words, percent), known, components, percent)
+    links = links.unionByName(confirmed_links(rest, texts, shingle_words, percent))
 
     # Ids that repeat with different texts appear under several sets; a link joins them.
     first = known.select("n", "set1", "set2", F.col("doc").alias("first"))
