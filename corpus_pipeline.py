@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontaminate, language_id, line_dedup
+from tripmart.llm import decontaminate, language_id, line_dedup, near_dedup, pieces
 from tripmart.session import scratch_path
 
 
@@ -24,16 +24,29 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     return line_dedup.drop_shared_lines(docs).select(*docs.columns)
 
 
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near-duplicates."""
+    groups = near_dedup.group_near_duplicates(docs)
+    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
     return decontaminate.find_benchmark_passages(docs, benchmark).where(F.size("hits") == 0).select(*docs.columns)
 
 
+def add_piece_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Add the SentencePiece ids of each text."""
+    return pieces.encode_pieces(docs)
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("line_dedup", drop_shared_lines),
+    ("near_dedup", keep_one_of_near_duplicates),
     ("decontamination", drop_benchmark_passages),
+    ("piece_ids", add_piece_ids),
 ]
 
 

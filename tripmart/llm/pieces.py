@@ -28,7 +28,7 @@ SPACE = "▁"
 LITERAL = "\ud800"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Encoded words that a worker remembers; beyond it, all are forgotten.
-MEMORY = 400_000
+MEMORY = 800_000
 
 
 def default_model() -> str:
