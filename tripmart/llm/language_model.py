@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,15 @@ def unpacked(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def squeezed(counts: np.ndarray) -> bytes:
+    """Counts are mostly small, so they take few bits."""
+    return zstandard.compress(counts.astype("<u4").tobytes(), 1)
+
+
+def spread(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), "<u4")
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Rows (part, docs): consecutive documents, compressed. A part's number is stored with it."""
 
@@ -116,7 +126,7 @@ def count_totals(parts: DataFrame, ranges: int) -> DataFrame:
                     cuts = [0, *(np.flatnonzero(place[1:] != place[:-1]) + 1).tolist(), len(place)]
                     spans = list(zip(cuts[:-1], cuts[1:], strict=True))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(place[cuts[:-1]] * 2 + kind), pa.array([part.as_py()] * len(spans)), pa.array([packed(all_keys[a:b]) for a, b in spans], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
+                        [pa.array(place[cuts[:-1]] * 2 + kind), pa.array([part.as_py()] * len(spans)), pa.array([packed(all_keys[a:b]) for a, b in spans], pa.binary()), pa.array([squeezed(counts[a:b]) for a, b in spans], pa.binary())],
                         ["task", "part", "keys", "n"],
                     )
 
@@ -124,11 +134,11 @@ def count_totals(parts: DataFrame, ranges: int) -> DataFrame:
         for group in grouped(batches, "task"):
             task = group.column("task")[0].as_py()
             keys = [unpacked(x) for x in group.column("keys").to_pylist()]
-            n = np.concatenate([np.frombuffer(x, np.uint32) for x in group.column("n").to_pylist()])
+            n = np.concatenate([spread(x) for x in group.column("n").to_pylist()])
             every, at = np.unique(np.concatenate(keys), return_inverse=True)
             totals = np.bincount(at, n, len(every)).astype(np.int64)
             ends = np.cumsum([len(x) for x in keys])[:-1]
-            answers = [x.astype(np.uint32).tobytes() for x in np.split(totals[at], ends)]
+            answers = [squeezed(x) for x in np.split(totals[at], ends)]
             rows = len(keys)
             summary = [np.array([(totals > 0).sum(), totals.sum()], np.int64).tobytes()]
             yield pa.RecordBatch.from_arrays(
@@ -170,7 +180,7 @@ def looked_up(row: int, batch: pa.RecordBatch, ranges: int, starts: int) -> tupl
     counts = {}
     for kind, name in ((WORD, "words"), (PAIR, "pairs")):
         _, at = np.unique(tokens.keys(kind, ranges), return_inverse=True)
-        counts[name] = np.concatenate([np.frombuffer(x, np.uint32) for x in batch.column(name)[row].as_py()]).astype(np.int64)[at]
+        counts[name] = np.concatenate([spread(x) for x in batch.column(name)[row].as_py()]).astype(np.int64)[at]
     before = np.concatenate([[0], counts["words"][:-1]])
     before[tokens.before == START] = starts
     return docs, tokens, counts | {"before": before}
