@@ -26,9 +26,8 @@ from tripmart.llm.batches import add_columns
 SPACE = "▁"
 #: Stands for a SPACE sign that is in a text itself. No text holds half a surrogate pair.
 LITERAL = "\ud800"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Encoded words that a worker remembers; beyond it, all are forgotten.
-MEMORY = 800_000
+#: Encoded words that a worker remembers; beyond it, only those of the latest texts are.
+MEMORY = 700_000
 
 
 def default_model() -> str:
@@ -46,7 +45,11 @@ class PieceCoder:
         self.ids = {own.id_to_piece(i): i for i in ids if i not in self.special and not own.is_byte(i)}
         if len(self.bytes) < 256 or any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("the model must fall back to bytes and keep words apart")
+        self.packed = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.score = {piece: own.get_score(i) for piece, i in self.ids.items()}
+        # White space that no longer piece holds parts words as well.
+        alone = "".join(c for c in "\n\t\r" if not any(c in piece for piece in self.ids if len(piece) > 1))
+        self.word = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else ""))
         by_end = defaultdict(set)
         for piece in self.ids:
             if len(piece) > 1:
@@ -55,7 +58,7 @@ class PieceCoder:
         self.lengths = {end: sorted(found, reverse=True) for end, found in by_end.items()}
         self.raw = {i: bytes([b]) for b, i in self.bytes.items()} | {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.adjacent: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Join the neighbours that form the best-scored piece, again and again."""
@@ -95,20 +98,20 @@ class PieceCoder:
             while end:
                 pieces.append(last[end])
                 end -= len(last[end])
-            self.known[word] = [i for piece in reversed(pieces) for i in self.piece_ids(piece)]
+            self.known[word] = b"".join([self.packed.get(piece) or self.byte_ids(piece) for piece in reversed(pieces)])
             before = word
 
-    def piece_ids(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[b] for b in (SPACE if piece == LITERAL else piece).encode()]
+    def byte_ids(self, character: str) -> bytes:
+        return b"".join(self.bytes[b].to_bytes(4, "little") for b in (SPACE if character == LITERAL else character).encode())
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        marked = [WORD.findall(SPACE + x.replace(SPACE, LITERAL).replace(" ", SPACE)) if x else [] for x in texts]
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, as four-byte integers."""
+        marked = [self.word.findall(SPACE + x.replace(SPACE, LITERAL).replace(" ", SPACE)) if x else [] for x in texts]
+        words = set(chain.from_iterable(marked))
         if len(self.known) >= MEMORY:
-            self.known.clear()
-        self.encode_words(set(chain.from_iterable(marked)).difference(self.known))
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in marked]
+            self.known = {word: self.known[word] for word in words if word in self.known}
+        self.encode_words(words.difference(self.known))
+        return [b"".join(map(self.known.__getitem__, own)) for own in marked]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text; control pieces have none. Bytes that are no UTF-8 become U+FFFD."""
@@ -128,8 +131,8 @@ def encode_pieces(docs: DataFrame, text: str = "text", model_path: str | None =
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
         ids = load_coder(model.value).encode(batch.column(at).to_pylist())
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, sum(map(len, ids)))
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)])
+        flat = np.frombuffer(b"".join(ids), "<i4")
+        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)])
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))]
 
     return add_columns(docs, text, "piece_ids array<int>", make)
