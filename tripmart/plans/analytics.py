@@ -43,11 +43,12 @@ def hourly_zone_demand(filtered: DataFrame) -> DataFrame:
 
 
 def zone_pair_trip_counts(filtered: DataFrame) -> DataFrame:
-    """Origin-destination matrix: trips, fare and distance per fleet and zone pair."""
+    """Origin-destination matrix: trips and mean fare, distance and duration per fleet and zone pair."""
     return filtered.groupBy("taxi_type", "pu_location_id", "do_location_id").agg(
         F.count(_one()).alias("trips"),
-        F.sum("fare_amount").alias("fare_total"),
-        F.sum("trip_distance_in_miles").alias("distance_total"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.avg("trip_distance_in_miles").alias("avg_distance"),
+        F.avg("trip_duration_seconds").alias("avg_duration_seconds"),
     )
 
 
@@ -175,10 +176,10 @@ def rolling_7day_trips(filtered: DataFrame) -> DataFrame:
 
 
 def zone_net_flow(filtered: DataFrame) -> DataFrame:
-    """Per fleet, date and zone: drop-offs arriving, pickups leaving, and their difference.
+    """Per zone and date: drop-offs arriving, pickups leaving, and their difference.
 
     Pickups count on their pickup date and drop-offs on their drop-off date, so the
-    net flow says how many vehicles a zone gained over the day.
+    net flow says how many vehicles a zone gained over the day. Ends without a zone are left out.
     """
     ends = F.explode(
         F.array(
@@ -187,8 +188,9 @@ def zone_net_flow(filtered: DataFrame) -> DataFrame:
         )
     )
     return (
-        filtered.select("taxi_type", ends.alias("e"))
-        .groupBy("taxi_type", "e.flow_date", "e.location_id")
+        filtered.select(ends.alias("e"))
+        .where("e.location_id is not null")
+        .groupBy("e.location_id", "e.flow_date")
         .agg(F.sum("e.pickups").cast("long").alias("pickups"), F.sum("e.dropoffs").cast("long").alias("dropoffs"))
         .withColumn("net_flow", F.col("dropoffs") - F.col("pickups"))
     )

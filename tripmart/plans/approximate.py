@@ -24,9 +24,9 @@ def _month_keys():
 def approx_distinct_zone_pairs(filtered: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact trips and an estimate of distinct (pickup, drop-off) zone pairs per fleet and month.
 
-    A NULL zone id counts as a value: the pair is hashed as a struct, never NULL itself.
+    A NULL zone id counts as a value. Hashes skip NULL, so the pair also says which side is missing.
     """
-    pair = F.struct("pu_location_id", "do_location_id")
+    pair = F.struct("pu_location_id", "do_location_id", F.isnull("pu_location_id"), F.isnull("do_location_id"))
     return filtered.groupBy(*_month_keys()).agg(
         F.count(_one()).alias("trips"),
         F.approx_count_distinct(pair, rsd).alias("distinct_pairs"),

@@ -110,17 +110,17 @@ def null_profile(scanned: DataFrame, fleet: str) -> DataFrame:
 
 
 def zone_lookup_conflicts(zones_clean: DataFrame) -> DataFrame:
-    """Lookup rows whose id is listed more than once, and rows whose zone name is shared
-    by several ids. group_size is the number of rows with the id, or of distinct ids with
-    the name."""
-    z = zones_clean.select(
-        F.col("LocationID").cast("int").alias("location_id"), F.col("Borough").alias("borough"), F.col("Zone").alias("zone")
+    """One row per zone id on several lookup rows, and per zone name that several ids share.
+
+    `location_ids` lists the ids concerned and `rows` counts the lookup rows.
+    """
+    z = zones_clean.select(F.col("LocationID").cast("int").alias("id"), F.col("Zone").alias("zone"))
+    rows = F.count(F.lit(1)).alias("rows")
+    repeated = z.where("id is not null").groupBy("id").agg(rows).where("rows > 1")
+    shared = z.where("id is not null and zone is not null").groupBy("zone").agg(F.array_sort(F.collect_set("id")).alias("ids"), rows).where(F.size("ids") > 1)
+    return repeated.select(F.lit("repeated_id").alias("kind"), F.col("id").cast("string").alias("value"), F.array("id").alias("location_ids"), "rows").unionByName(
+        shared.select(F.lit("shared_name").alias("kind"), F.col("zone").alias("value"), F.col("ids").alias("location_ids"), "rows")
     )
-    by_id = z.groupBy("location_id").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
-    repeated = z.join(by_id, "location_id").select(F.lit("repeated_id").alias("conflict"), "location_id", "borough", "zone", "group_size")
-    by_name = z.where(F.col("zone").isNotNull()).groupBy("zone").agg(F.countDistinct("location_id").alias("group_size")).where("group_size > 1")
-    shared = z.join(by_name, "zone").select(F.lit("shared_name").alias("conflict"), "location_id", "borough", "zone", "group_size")
-    return repeated.unionByName(shared)
 
 
 def fact_key_integrity(star: dict[str, DataFrame]) -> DataFrame:

@@ -9,8 +9,8 @@ zones AS (
         trim(service_zone, '"') AS service_zone
     FROM taxi_zones
 )
-SELECT 'repeated_id' AS conflict, z.LocationID AS location_id, z.Borough AS borough, z.Zone AS zone, CAST(i.n AS BIGINT) AS group_size
-FROM zones AS z JOIN (SELECT LocationID, count(*) AS n FROM zones GROUP BY LocationID HAVING count(*) > 1) AS i ON i.LocationID = z.LocationID
+SELECT 'repeated_id' AS kind, CAST(LocationID AS VARCHAR) AS value, [LocationID] AS location_ids, count(*) AS rows
+FROM zones WHERE LocationID IS NOT NULL GROUP BY LocationID HAVING count(*) > 1
 UNION ALL
-SELECT 'shared_name', z.LocationID, z.Borough, z.Zone, CAST(m.n AS BIGINT)
-FROM zones AS z JOIN (SELECT Zone, count(DISTINCT LocationID) AS n FROM zones WHERE Zone IS NOT NULL GROUP BY Zone HAVING count(DISTINCT LocationID) > 1) AS m ON m.Zone = z.Zone
+SELECT 'shared_name', Zone, list_sort(list(DISTINCT LocationID)), count(*)
+FROM zones WHERE Zone IS NOT NULL AND LocationID IS NOT NULL GROUP BY Zone HAVING count(DISTINCT LocationID) > 1

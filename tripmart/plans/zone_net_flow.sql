@@ -143,11 +143,12 @@ filtered_trips AS (
       AND coalesce((congestion_surcharge >= 0 OR congestion_surcharge IS NULL), false)
       AND coalesce((airport_fee >= 0 OR airport_fee IS NULL), false)
 )
-SELECT taxi_type, flow_date, location_id, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs,
+SELECT location_id, flow_date, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs,
        CAST(sum(d) - sum(p) AS BIGINT) AS net_flow
 FROM (
-    SELECT taxi_type, CAST(pu_timestamp AS DATE) AS flow_date, pu_location_id AS location_id, 1 AS p, 0 AS d FROM filtered_trips
+    SELECT CAST(pu_timestamp AS DATE) AS flow_date, pu_location_id AS location_id, 1 AS p, 0 AS d FROM filtered_trips
     UNION ALL
-    SELECT taxi_type, CAST(do_timestamp AS DATE), do_location_id, 0, 1 FROM filtered_trips
+    SELECT CAST(do_timestamp AS DATE), do_location_id, 0, 1 FROM filtered_trips
 )
-GROUP BY ALL
+WHERE location_id IS NOT NULL
+GROUP BY location_id, flow_date

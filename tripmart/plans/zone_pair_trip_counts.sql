@@ -144,5 +144,6 @@ filtered_trips AS (
       AND coalesce((airport_fee >= 0 OR airport_fee IS NULL), false)
 )
 SELECT taxi_type, pu_location_id, do_location_id, CAST(count(*) AS BIGINT) AS trips,
-       sum(fare_amount) AS fare_total, sum(trip_distance_in_miles) AS distance_total
+       avg(fare_amount) AS avg_fare, avg(trip_distance_in_miles) AS avg_distance,
+       avg(trip_duration_seconds) AS avg_duration_seconds
 FROM filtered_trips GROUP BY ALL
