@@ -202,7 +202,7 @@ def unconnected_pairs(rare: DataFrame, known: DataFrame, components: DataFrame,
 
     def compare(group: pa.RecordBatch) -> pa.RecordBatch:
         doc, component, n, left = (group.column(c).to_numpy() for c in ("doc", "component", "n", "left"))
-        held, apart = as_registers(group.column("bands")), group.column("apart").to_numpy()
+        held, apart = as_registers(group.column("bands")), group.column("apart").to_numpy(zero_copy_only=False)
         right, a, b = np.flatnonzero(~apart), [], []
         for i in np.flatnonzero(apart):
             # If this is the first shingle that a pair shares, what is left bounds all they share.
