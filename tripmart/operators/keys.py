@@ -8,8 +8,8 @@ its own window, and bucket offsets come from a running sum over the bucket count
 table whose size is bounded by the number of buckets, which is then broadcast.
 
 row_key numbers every row of a DataFrame 1..N in an open order without moving rows: the
-rows are written once so their partitioning is fixed, each partition is counted, and a
-row's key is its partition's offset plus its position inside the partition.
+rows are written once together with the partition and position that each had, partitions
+are counted, and a row's key is its partition's offset plus its position.
 """
 
 from __future__ import annotations
@@ -59,27 +59,27 @@ def ordered_key(
     )
 
 
-def row_key(rows: DataFrame, key: str) -> DataFrame:
+def row_key(rows: DataFrame, key: str, path: str | None = None) -> DataFrame:
     """Prepend `key` = 1..N over all rows, dense and unique, in an open order.
 
-    The rows are written once as Parquet under the shared checkpoint folder and read
-    back: file splits are deterministic, so the per-partition counts and the keys are
-    computed over exactly the same partitions, even when a task is retried.
+    The rows are written once as Parquet, under the shared checkpoint folder unless `path`
+    names a new folder, with their partition and position as columns. So keys don't depend
+    on how later reads split the files. The folder is needed as long as the result is read;
+    a caller that has stored the result can remove it.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "row-key")
-    rows.write.parquet(path)
-    fixed = spark.read.parquet(path)
+    path = path or scratch_path(spark, "row-key")
     pid = "__pid"
-    counts = fixed.groupBy(F.spark_partition_id().alias(pid)).agg(F.count(F.lit(1)).alias("__n"))
+    # monotonically_increasing_id is (partition id << 33) + position in the partition.
+    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    rows.select(F.spark_partition_id().alias(pid), position.alias("__pos"), "*").write.parquet(path)
+    fixed = spark.read.parquet(path)
+    counts = fixed.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: bounded by the partition count.
     running = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(pid, (F.sum("__n").over(running) - F.col("__n")).alias("__offset"))
-    # monotonically_increasing_id is (partition id << 33) + position in the partition.
-    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    cols = [F.col(f"`{c}`") for c in fixed.columns]
-    tagged = fixed.select(F.spark_partition_id().alias(pid), position.alias("__pos"), *cols)
-    return tagged.join(F.broadcast(offsets), pid, "inner").select(
+    cols = [F.col(f"`{c}`") for c in rows.columns]
+    return fixed.join(F.broadcast(offsets), pid, "inner").select(
         (F.col("__offset") + F.col("__pos") + 1).cast("long").alias(key), *cols
     )
 

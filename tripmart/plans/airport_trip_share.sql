@@ -1,148 +1,4 @@
 -- Airport trip share per fleet and pickup month.
--- DuckDB SQL over the raw tables yellow_trips, green_trips and taxi_zones.
-WITH
-yellow_scan AS (
-    SELECT
-        CAST(VendorID AS INTEGER) AS VendorID,
-        CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
-        CAST(tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
-        CAST(trip_distance AS DOUBLE) AS trip_distance,
-        CAST(PULocationID AS INTEGER) AS PULocationID,
-        CAST(DOLocationID AS INTEGER) AS DOLocationID,
-        CAST(round(passenger_count) AS INTEGER) AS passenger_count,
-        CAST(round(RatecodeID) AS INTEGER) AS RatecodeID,
-        CASE WHEN lower(trim(store_and_fwd_flag)) IN ('t', 'true', 'y', 'yes', '1') THEN true
-             WHEN lower(trim(store_and_fwd_flag)) IN ('f', 'false', 'n', 'no', '0') THEN false END AS store_and_fwd_flag,
-        CAST(round(payment_type) AS INTEGER) AS payment_type,
-        CAST(fare_amount AS DOUBLE) AS fare_amount,
-        CAST(extra AS DOUBLE) AS extra,
-        CAST(mta_tax AS DOUBLE) AS mta_tax,
-        CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
-        CAST(tip_amount AS DOUBLE) AS tip_amount,
-        CAST(tolls_amount AS DOUBLE) AS tolls_amount,
-        CAST(total_amount AS DOUBLE) AS total_amount,
-        CAST(congestion_surcharge AS DOUBLE) AS congestion_surcharge,
-        CAST(airport_fee AS DOUBLE) AS airport_fee,
-        CAST(file_year AS INTEGER) AS file_year,
-        CAST(file_month AS INTEGER) AS file_month
-    FROM yellow_trips
-),
-green_scan AS (
-    SELECT
-        CAST(VendorID AS INTEGER) AS VendorID,
-        CAST(lpep_pickup_datetime AS TIMESTAMP) AS lpep_pickup_datetime,
-        CAST(lpep_dropoff_datetime AS TIMESTAMP) AS lpep_dropoff_datetime,
-        CAST(trip_distance AS DOUBLE) AS trip_distance,
-        CAST(PULocationID AS INTEGER) AS PULocationID,
-        CAST(DOLocationID AS INTEGER) AS DOLocationID,
-        CAST(round(passenger_count) AS INTEGER) AS passenger_count,
-        CAST(round(RatecodeID) AS INTEGER) AS RatecodeID,
-        CASE WHEN lower(trim(store_and_fwd_flag)) IN ('t', 'true', 'y', 'yes', '1') THEN true
-             WHEN lower(trim(store_and_fwd_flag)) IN ('f', 'false', 'n', 'no', '0') THEN false END AS store_and_fwd_flag,
-        CAST(round(payment_type) AS INTEGER) AS payment_type,
-        CAST(fare_amount AS DOUBLE) AS fare_amount,
-        CAST(extra AS DOUBLE) AS extra,
-        CAST(mta_tax AS DOUBLE) AS mta_tax,
-        CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
-        CAST(tip_amount AS DOUBLE) AS tip_amount,
-        CAST(tolls_amount AS DOUBLE) AS tolls_amount,
-        CAST(total_amount AS DOUBLE) AS total_amount,
-        CAST(round(trip_type) AS INTEGER) AS trip_type,
-        CAST(file_year AS INTEGER) AS file_year,
-        CAST(file_month AS INTEGER) AS file_month
-    FROM green_trips
-),
-stg_yellow AS (
-    SELECT
-        VendorID AS vendor_id,
-        tpep_pickup_datetime AS pu_timestamp,
-        tpep_dropoff_datetime AS do_timestamp,
-        trip_distance AS trip_distance_in_miles,
-        PULocationID AS pu_location_id,
-        DOLocationID AS do_location_id,
-        passenger_count,
-        RatecodeID AS ratecode_id,
-        payment_type,
-        fare_amount,
-        extra AS misc_charges,
-        mta_tax,
-        improvement_surcharge,
-        tip_amount,
-        tolls_amount,
-        total_amount,
-        congestion_surcharge,
-        airport_fee,
-        CAST(NULL AS INTEGER) AS trip_type
-    FROM yellow_scan
-),
-stg_green AS (
-    SELECT
-        VendorID AS vendor_id,
-        lpep_pickup_datetime AS pu_timestamp,
-        lpep_dropoff_datetime AS do_timestamp,
-        trip_distance AS trip_distance_in_miles,
-        PULocationID AS pu_location_id,
-        DOLocationID AS do_location_id,
-        passenger_count,
-        RatecodeID AS ratecode_id,
-        payment_type,
-        fare_amount,
-        extra AS misc_charges,
-        mta_tax,
-        improvement_surcharge,
-        tip_amount,
-        tolls_amount,
-        total_amount,
-        CAST(NULL AS DOUBLE) AS congestion_surcharge,
-        CAST(NULL AS DOUBLE) AS airport_fee,
-        trip_type
-    FROM green_scan
-),
-all_trips AS (
-    SELECT
-        'green' AS taxi_type,
-        vendor_id,
-        pu_timestamp,
-        do_timestamp,
-        CAST((CAST(do_timestamp AS DATE) - CAST(pu_timestamp AS DATE)) AS BIGINT) * 86400
-            + (hour(do_timestamp) * 3600 + minute(do_timestamp) * 60 + second(do_timestamp))
-            - (hour(pu_timestamp) * 3600 + minute(pu_timestamp) * 60 + second(pu_timestamp)) AS trip_duration_seconds,
-        trip_distance_in_miles, pu_location_id, do_location_id, passenger_count, ratecode_id, payment_type,
-        fare_amount, misc_charges, mta_tax, improvement_surcharge, tip_amount, tolls_amount, total_amount,
-        congestion_surcharge, airport_fee, trip_type
-    FROM stg_green
-    UNION
-    SELECT
-        'yellow' AS taxi_type,
-        vendor_id,
-        pu_timestamp,
-        do_timestamp,
-        CAST((CAST(do_timestamp AS DATE) - CAST(pu_timestamp AS DATE)) AS BIGINT) * 86400
-            + (hour(do_timestamp) * 3600 + minute(do_timestamp) * 60 + second(do_timestamp))
-            - (hour(pu_timestamp) * 3600 + minute(pu_timestamp) * 60 + second(pu_timestamp)) AS trip_duration_seconds,
-        trip_distance_in_miles, pu_location_id, do_location_id, passenger_count, ratecode_id, payment_type,
-        fare_amount, misc_charges, mta_tax, improvement_surcharge, tip_amount, tolls_amount, total_amount,
-        congestion_surcharge, airport_fee, trip_type
-    FROM stg_yellow
-),
-filtered_trips AS (
-    SELECT * FROM all_trips
-    WHERE coalesce(vendor_id IN (1, 2), false)
-      AND coalesce(trip_duration_seconds > 0, false)
-      AND coalesce(trip_distance_in_miles > 0, false)
-      AND coalesce(ratecode_id IN (1, 2, 3, 4, 5, 6), false)
-      AND coalesce(payment_type IN (1, 2, 3, 4, 5, 6), false)
-      AND coalesce(passenger_count > 0, false)
-      AND coalesce(fare_amount > 0, false)
-      AND coalesce(misc_charges >= 0, false)
-      AND coalesce(mta_tax >= 0, false)
-      AND coalesce(improvement_surcharge >= 0, false)
-      AND coalesce(tip_amount >= 0, false)
-      AND coalesce(tolls_amount >= 0, false)
-      AND coalesce(total_amount > 0, false)
-      AND coalesce((congestion_surcharge >= 0 OR congestion_surcharge IS NULL), false)
-      AND coalesce((airport_fee >= 0 OR airport_fee IS NULL), false)
-)
 SELECT taxi_type, CAST(year(pu_timestamp) AS INTEGER) AS pickup_year, CAST(month(pu_timestamp) AS INTEGER) AS pickup_month,
        CAST(count(*) AS BIGINT) AS trips,
        CAST(count(*) FILTER (WHERE airport_fee > 0 OR ratecode_id IN (2, 3)) AS BIGINT) AS airport_trips,

@@ -1,263 +1,6 @@
 -- Fact trips between boroughs per fleet.
--- DuckDB SQL over the raw tables yellow_trips, green_trips and taxi_zones.
-WITH
-yellow_scan AS (
-    SELECT
-        CAST(VendorID AS INTEGER) AS VendorID,
-        CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
-        CAST(tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
-        CAST(trip_distance AS DOUBLE) AS trip_distance,
-        CAST(PULocationID AS INTEGER) AS PULocationID,
-        CAST(DOLocationID AS INTEGER) AS DOLocationID,
-        CAST(round(passenger_count) AS INTEGER) AS passenger_count,
-        CAST(round(RatecodeID) AS INTEGER) AS RatecodeID,
-        CASE WHEN lower(trim(store_and_fwd_flag)) IN ('t', 'true', 'y', 'yes', '1') THEN true
-             WHEN lower(trim(store_and_fwd_flag)) IN ('f', 'false', 'n', 'no', '0') THEN false END AS store_and_fwd_flag,
-        CAST(round(payment_type) AS INTEGER) AS payment_type,
-        CAST(fare_amount AS DOUBLE) AS fare_amount,
-        CAST(extra AS DOUBLE) AS extra,
-        CAST(mta_tax AS DOUBLE) AS mta_tax,
-        CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
-        CAST(tip_amount AS DOUBLE) AS tip_amount,
-        CAST(tolls_amount AS DOUBLE) AS tolls_amount,
-        CAST(total_amount AS DOUBLE) AS total_amount,
-        CAST(congestion_surcharge AS DOUBLE) AS congestion_surcharge,
-        CAST(airport_fee AS DOUBLE) AS airport_fee,
-        CAST(file_year AS INTEGER) AS file_year,
-        CAST(file_month AS INTEGER) AS file_month
-    FROM yellow_trips
-),
-green_scan AS (
-    SELECT
-        CAST(VendorID AS INTEGER) AS VendorID,
-        CAST(lpep_pickup_datetime AS TIMESTAMP) AS lpep_pickup_datetime,
-        CAST(lpep_dropoff_datetime AS TIMESTAMP) AS lpep_dropoff_datetime,
-        CAST(trip_distance AS DOUBLE) AS trip_distance,
-        CAST(PULocationID AS INTEGER) AS PULocationID,
-        CAST(DOLocationID AS INTEGER) AS DOLocationID,
-        CAST(round(passenger_count) AS INTEGER) AS passenger_count,
-        CAST(round(RatecodeID) AS INTEGER) AS RatecodeID,
-        CASE WHEN lower(trim(store_and_fwd_flag)) IN ('t', 'true', 'y', 'yes', '1') THEN true
-             WHEN lower(trim(store_and_fwd_flag)) IN ('f', 'false', 'n', 'no', '0') THEN false END AS store_and_fwd_flag,
-        CAST(round(payment_type) AS INTEGER) AS payment_type,
-        CAST(fare_amount AS DOUBLE) AS fare_amount,
-        CAST(extra AS DOUBLE) AS extra,
-        CAST(mta_tax AS DOUBLE) AS mta_tax,
-        CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
-        CAST(tip_amount AS DOUBLE) AS tip_amount,
-        CAST(tolls_amount AS DOUBLE) AS tolls_amount,
-        CAST(total_amount AS DOUBLE) AS total_amount,
-        CAST(round(trip_type) AS INTEGER) AS trip_type,
-        CAST(file_year AS INTEGER) AS file_year,
-        CAST(file_month AS INTEGER) AS file_month
-    FROM green_trips
-),
-stg_yellow AS (
-    SELECT
-        VendorID AS vendor_id,
-        tpep_pickup_datetime AS pu_timestamp,
-        tpep_dropoff_datetime AS do_timestamp,
-        trip_distance AS trip_distance_in_miles,
-        PULocationID AS pu_location_id,
-        DOLocationID AS do_location_id,
-        passenger_count,
-        RatecodeID AS ratecode_id,
-        payment_type,
-        fare_amount,
-        extra AS misc_charges,
-        mta_tax,
-        improvement_surcharge,
-        tip_amount,
-        tolls_amount,
-        total_amount,
-        congestion_surcharge,
-        airport_fee,
-        CAST(NULL AS INTEGER) AS trip_type
-    FROM yellow_scan
-),
-stg_green AS (
-    SELECT
-        VendorID AS vendor_id,
-        lpep_pickup_datetime AS pu_timestamp,
-        lpep_dropoff_datetime AS do_timestamp,
-        trip_distance AS trip_distance_in_miles,
-        PULocationID AS pu_location_id,
-        DOLocationID AS do_location_id,
-        passenger_count,
-        RatecodeID AS ratecode_id,
-        payment_type,
-        fare_amount,
-        extra AS misc_charges,
-        mta_tax,
-        improvement_surcharge,
-        tip_amount,
-        tolls_amount,
-        total_amount,
-        CAST(NULL AS DOUBLE) AS congestion_surcharge,
-        CAST(NULL AS DOUBLE) AS airport_fee,
-        trip_type
-    FROM green_scan
-),
-all_trips AS (
-    SELECT
-        'green' AS taxi_type,
-        vendor_id,
-        pu_timestamp,
-        do_timestamp,
-        CAST((CAST(do_timestamp AS DATE) - CAST(pu_timestamp AS DATE)) AS BIGINT) * 86400
-            + (hour(do_timestamp) * 3600 + minute(do_timestamp) * 60 + second(do_timestamp))
-            - (hour(pu_timestamp) * 3600 + minute(pu_timestamp) * 60 + second(pu_timestamp)) AS trip_duration_seconds,
-        trip_distance_in_miles, pu_location_id, do_location_id, passenger_count, ratecode_id, payment_type,
-        fare_amount, misc_charges, mta_tax, improvement_surcharge, tip_amount, tolls_amount, total_amount,
-        congestion_surcharge, airport_fee, trip_type
-    FROM stg_green
-    UNION
-    SELECT
-        'yellow' AS taxi_type,
-        vendor_id,
-        pu_timestamp,
-        do_timestamp,
-        CAST((CAST(do_timestamp AS DATE) - CAST(pu_timestamp AS DATE)) AS BIGINT) * 86400
-            + (hour(do_timestamp) * 3600 + minute(do_timestamp) * 60 + second(do_timestamp))
-            - (hour(pu_timestamp) * 3600 + minute(pu_timestamp) * 60 + second(pu_timestamp)) AS trip_duration_seconds,
-        trip_distance_in_miles, pu_location_id, do_location_id, passenger_count, ratecode_id, payment_type,
-        fare_amount, misc_charges, mta_tax, improvement_surcharge, tip_amount, tolls_amount, total_amount,
-        congestion_surcharge, airport_fee, trip_type
-    FROM stg_yellow
-),
-filtered_trips AS (
-    SELECT * FROM all_trips
-    WHERE coalesce(vendor_id IN (1, 2), false)
-      AND coalesce(trip_duration_seconds > 0, false)
-      AND coalesce(trip_distance_in_miles > 0, false)
-      AND coalesce(ratecode_id IN (1, 2, 3, 4, 5, 6), false)
-      AND coalesce(payment_type IN (1, 2, 3, 4, 5, 6), false)
-      AND coalesce(passenger_count > 0, false)
-      AND coalesce(fare_amount > 0, false)
-      AND coalesce(misc_charges >= 0, false)
-      AND coalesce(mta_tax >= 0, false)
-      AND coalesce(improvement_surcharge >= 0, false)
-      AND coalesce(tip_amount >= 0, false)
-      AND coalesce(tolls_amount >= 0, false)
-      AND coalesce(total_amount > 0, false)
-      AND coalesce((congestion_surcharge >= 0 OR congestion_surcharge IS NULL), false)
-      AND coalesce((airport_fee >= 0 OR airport_fee IS NULL), false)
-),
-zones AS (
-    SELECT
-        CAST(LocationID AS INTEGER) AS LocationID,
-        trim(Borough, '"') AS Borough,
-        trim(Zone, '"') AS Zone,
-        trim(service_zone, '"') AS service_zone
-    FROM taxi_zones
-),
-combined_dates AS (
-    SELECT DISTINCT CAST(pu_timestamp AS DATE) AS date_ts FROM filtered_trips
-    UNION
-    SELECT DISTINCT CAST(do_timestamp AS DATE) AS date_ts FROM filtered_trips
-),
-combined_times AS (
-    SELECT DISTINCT strftime(pu_timestamp, '%H:%M:%S.%f') AS time_ts FROM filtered_trips
-    UNION
-    SELECT DISTINCT strftime(do_timestamp, '%H:%M:%S.%f') AS time_ts FROM filtered_trips
-),
-dim_date AS (
-    SELECT
-        CAST(row_number() OVER (ORDER BY date_ts) AS BIGINT) AS date_key,
-        date_ts AS date,
-        CAST(year(date_ts) AS INTEGER) AS year,
-        CAST(quarter(date_ts) AS INTEGER) AS quarter,
-        CAST(month(date_ts) AS INTEGER) AS month,
-        strftime(date_ts, '%b') AS monthname,
-        CAST(weekofyear(date_ts) AS INTEGER) AS week,
-        CAST(day(date_ts) AS INTEGER) AS day,
-        strftime(date_ts, '%a') AS day_of_week
-    FROM combined_dates
-),
-dim_time AS (
-    SELECT
-        CAST(row_number() OVER (ORDER BY time_ts) AS BIGINT) AS time_key,
-        time_ts AS time,
-        CAST(substr(time_ts, 1, 2) AS INTEGER) AS hour,
-        CAST(substr(time_ts, 4, 2) AS INTEGER) AS minute,
-        CAST(substr(time_ts, 7, 2) AS INTEGER) AS second,
-        CASE WHEN CAST(substr(time_ts, 1, 2) AS INTEGER) < 6 THEN 'night'
-             WHEN CAST(substr(time_ts, 1, 2) AS INTEGER) < 12 THEN 'morning'
-             WHEN CAST(substr(time_ts, 1, 2) AS INTEGER) < 18 THEN 'afternoon'
-             ELSE 'evening' END AS time_of_day
-    FROM combined_times
-),
-dim_location AS (
-    SELECT LocationID AS location_key, Borough AS borough, Zone AS zone, service_zone FROM zones
-),
-dim_vendors AS (
-    SELECT
-        CAST(row_number() OVER (ORDER BY vendor_id) AS BIGINT) AS vendor_key,
-        vendor_id,
-        CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies, LLC' WHEN 2 THEN 'VeriFone Inc.' END AS vendor
-    FROM (SELECT DISTINCT vendor_id FROM filtered_trips)
-),
-dim_payment AS (
-    SELECT
-        CAST(row_number() OVER (ORDER BY payment_type) AS BIGINT) AS payment_key,
-        payment_type,
-        CASE payment_type WHEN 1 THEN 'Credit' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No Charge'
-             WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided Trip' END AS payment_desc
-    FROM (SELECT DISTINCT payment_type FROM filtered_trips)
-),
-dim_ratecode AS (
-    SELECT
-        CAST(row_number() OVER (ORDER BY ratecode_id) AS BIGINT) AS ratecode_key,
-        ratecode_id,
-        CASE ratecode_id WHEN 1 THEN 'Standard Rate' WHEN 2 THEN 'JFK' WHEN 3 THEN 'Newark'
-             WHEN 4 THEN 'Nassau or Westchester' WHEN 5 THEN 'Negotiated Fare' WHEN 6 THEN 'Group Ride' END AS ratecode
-    FROM (SELECT DISTINCT ratecode_id FROM filtered_trips)
-),
-dim_trip_type AS (
-    SELECT
-        CAST(row_number() OVER (ORDER BY trip_type NULLS LAST) AS BIGINT) AS trip_type_key,
-        trip_type AS trip_type_id,
-        CASE trip_type WHEN 1 THEN 'Street-hail' WHEN 2 THEN 'Dispatch' END AS trip_type
-    FROM (SELECT DISTINCT trip_type FROM filtered_trips)
-),
-dim_taxi_type AS (
-    SELECT CAST(1 AS BIGINT) AS taxi_type_key, 'green' AS taxi_type
-    UNION ALL
-    SELECT CAST(2 AS BIGINT), 'yellow'
-),
-fact AS (
-    SELECT
-        dt.taxi_type_key,
-        dv.vendor_key,
-        dpt.time_key AS pickup_time_key,
-        ddt.time_key AS dropoff_time_key,
-        dpd.date_key AS pickup_date_key,
-        ddd.date_key AS dropoff_date_key,
-        dpl.location_key AS pickup_location_key,
-        ddl.location_key AS dropoff_location_key,
-        dr.ratecode_key,
-        dtt.trip_type_key,
-        dp.payment_key,
-        t.trip_duration_seconds, t.trip_distance_in_miles, t.passenger_count, t.fare_amount, t.misc_charges,
-        t.mta_tax, t.improvement_surcharge, t.tip_amount, t.tolls_amount, t.total_amount,
-        t.congestion_surcharge, t.airport_fee
-    FROM filtered_trips AS t
-    JOIN dim_taxi_type AS dt ON dt.taxi_type = t.taxi_type
-    JOIN dim_vendors AS dv ON dv.vendor_id = t.vendor_id
-    JOIN dim_time AS dpt ON dpt.time = strftime(t.pu_timestamp, '%H:%M:%S.%f')
-    JOIN dim_time AS ddt ON ddt.time = strftime(t.do_timestamp, '%H:%M:%S.%f')
-    JOIN dim_date AS dpd ON dpd.date = CAST(t.pu_timestamp AS DATE)
-    JOIN dim_date AS ddd ON ddd.date = CAST(t.do_timestamp AS DATE)
-    JOIN dim_location AS dpl ON dpl.location_key = t.pu_location_id
-    JOIN dim_location AS ddl ON ddl.location_key = t.do_location_id
-    JOIN dim_ratecode AS dr ON dr.ratecode_id = t.ratecode_id
-    JOIN dim_payment AS dp ON dp.payment_type = t.payment_type
-    LEFT JOIN dim_trip_type AS dtt ON dtt.trip_type_id = t.trip_type
-)
-SELECT x.taxi_type, pl.borough AS pickup_borough, dl.borough AS dropoff_borough, CAST(count(*) AS BIGINT) AS trips,
-       sum(f.total_amount) AS revenue
-FROM fact AS f
-JOIN dim_taxi_type AS x ON x.taxi_type_key = f.taxi_type_key
-JOIN dim_location AS pl ON pl.location_key = f.pickup_location_key
-JOIN dim_location AS dl ON dl.location_key = f.dropoff_location_key
+SELECT taxi_type, here.Borough AS pickup_borough, there.Borough AS dropoff_borough,
+       CAST(sum(fact_rows) AS BIGINT) AS trips, sum(total_amount * fact_rows) AS revenue
+FROM located_trips, zones AS here, zones AS there
+WHERE here.LocationID = pu_location_id AND there.LocationID = do_location_id
 GROUP BY ALL

@@ -1,15 +1,5 @@
 -- Location dimension.
--- DuckDB SQL over the raw tables yellow_trips, green_trips and taxi_zones.
-WITH
-zones AS (
-    SELECT
-        CAST(LocationID AS INTEGER) AS LocationID,
-        trim(Borough, '"') AS Borough,
-        trim(Zone, '"') AS Zone,
-        trim(service_zone, '"') AS service_zone
-    FROM taxi_zones
-),
-dim_location AS (
+WITH dim_location AS (
     SELECT LocationID AS location_key, Borough AS borough, Zone AS zone, service_zone FROM zones
 )
 SELECT * FROM dim_location

@@ -1,58 +1,5 @@
 -- Delivered, distinct and removed rows per fleet and delivery.
--- DuckDB SQL over the raw tables yellow_trips, green_trips and taxi_zones.
-WITH
-yellow_scan AS (
-    SELECT
-        CAST(VendorID AS INTEGER) AS VendorID,
-        CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
-        CAST(tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
-        CAST(trip_distance AS DOUBLE) AS trip_distance,
-        CAST(PULocationID AS INTEGER) AS PULocationID,
-        CAST(DOLocationID AS INTEGER) AS DOLocationID,
-        CAST(round(passenger_count) AS INTEGER) AS passenger_count,
-        CAST(round(RatecodeID) AS INTEGER) AS RatecodeID,
-        CASE WHEN lower(trim(store_and_fwd_flag)) IN ('t', 'true', 'y', 'yes', '1') THEN true
-             WHEN lower(trim(store_and_fwd_flag)) IN ('f', 'false', 'n', 'no', '0') THEN false END AS store_and_fwd_flag,
-        CAST(round(payment_type) AS INTEGER) AS payment_type,
-        CAST(fare_amount AS DOUBLE) AS fare_amount,
-        CAST(extra AS DOUBLE) AS extra,
-        CAST(mta_tax AS DOUBLE) AS mta_tax,
-        CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
-        CAST(tip_amount AS DOUBLE) AS tip_amount,
-        CAST(tolls_amount AS DOUBLE) AS tolls_amount,
-        CAST(total_amount AS DOUBLE) AS total_amount,
-        CAST(congestion_surcharge AS DOUBLE) AS congestion_surcharge,
-        CAST(airport_fee AS DOUBLE) AS airport_fee,
-        CAST(file_year AS INTEGER) AS file_year,
-        CAST(file_month AS INTEGER) AS file_month
-    FROM yellow_trips
-),
-green_scan AS (
-    SELECT
-        CAST(VendorID AS INTEGER) AS VendorID,
-        CAST(lpep_pickup_datetime AS TIMESTAMP) AS lpep_pickup_datetime,
-        CAST(lpep_dropoff_datetime AS TIMESTAMP) AS lpep_dropoff_datetime,
-        CAST(trip_distance AS DOUBLE) AS trip_distance,
-        CAST(PULocationID AS INTEGER) AS PULocationID,
-        CAST(DOLocationID AS INTEGER) AS DOLocationID,
-        CAST(round(passenger_count) AS INTEGER) AS passenger_count,
-        CAST(round(RatecodeID) AS INTEGER) AS RatecodeID,
-        CASE WHEN lower(trim(store_and_fwd_flag)) IN ('t', 'true', 'y', 'yes', '1') THEN true
-             WHEN lower(trim(store_and_fwd_flag)) IN ('f', 'false', 'n', 'no', '0') THEN false END AS store_and_fwd_flag,
-        CAST(round(payment_type) AS INTEGER) AS payment_type,
-        CAST(fare_amount AS DOUBLE) AS fare_amount,
-        CAST(extra AS DOUBLE) AS extra,
-        CAST(mta_tax AS DOUBLE) AS mta_tax,
-        CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
-        CAST(tip_amount AS DOUBLE) AS tip_amount,
-        CAST(tolls_amount AS DOUBLE) AS tolls_amount,
-        CAST(total_amount AS DOUBLE) AS total_amount,
-        CAST(round(trip_type) AS INTEGER) AS trip_type,
-        CAST(file_year AS INTEGER) AS file_year,
-        CAST(file_month AS INTEGER) AS file_month
-    FROM green_trips
-),
-yellow_scan_staged AS (
+WITH yellow_scan_staged AS (
     SELECT
         VendorID AS vendor_id,
         tpep_pickup_datetime AS pu_timestamp,

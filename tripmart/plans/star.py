@@ -1,9 +1,9 @@
 """The modelling and reporting jobs.
 
 build_star computes the eight dimensions and the fact from raw deliveries and the zone
-lookup, then stores the nine tables together; build_reports reads the stored star back
-and stores the four reports. Everything is computed before the first table is replaced,
-so a failed build leaves the previous star in place; the fact is never appended to,
+lookup, then stores the nine tables as one build; build_reports reads the stored star back
+and stores the four reports. Readers see a build only when all nine tables are complete, so
+a failed build leaves the whole previous star in place; the fact is never appended to,
 because keys belong to one build.
 """
 
@@ -17,7 +17,9 @@ from tripmart.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 from tripmart.operators.keys import materialize
 from tripmart.plans import dimensions, fact, reports, staging, trips
 from tripmart.schemas import GREEN, REPORT_TABLES, STAR_TABLES, YELLOW
-from tripmart.sources.tables import read_table, write_table
+from tripmart.session import scratch_path
+from tripmart.sources import files
+from tripmart.sources.tables import current_build, new_build, publish_build, read_table, register_views, write_table
 
 
 def model(
@@ -49,12 +51,14 @@ def model(
     return dims, trips.filtered_trips(union.distinct()), small
 
 
-def star_tables(scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame) -> dict[str, DataFrame]:
-    """The nine star tables, computed but not stored."""
+def star_tables(
+    scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame, scratch: str | None = None
+) -> dict[str, DataFrame]:
+    """The nine star tables, computed but not stored; the fact's rows lie in `scratch` until they are."""
     dims, filtered, small = model(scanned_yellow, scanned_green, zones_clean)
     tables = dict(dims)
     tables["dim_time"] = dims["dim_time"].drop("micros")
-    tables["fct_trips"] = fact.fct_trips(filtered, dims, small)
+    tables["fct_trips"] = fact.fct_trips(filtered, dims, small, scratch)
     return tables
 
 
@@ -66,15 +70,32 @@ def _counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
 
 def build_star(spark: SparkSession, scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame, root: str) -> DataFrame:
     """Build and store the star under root; returns (table_name, rows) per stored table."""
-    tables = star_tables(scanned_yellow, scanned_green, zones_clean)
-    for name in STAR_TABLES:
-        write_table(tables[name], root, name)
-    return _counts(spark, root, STAR_TABLES)
+    scratch = scratch_path(spark, "row-key")
+    build = new_build(spark, root)
+    try:
+        tables = star_tables(scanned_yellow, scanned_green, zones_clean, scratch)
+        for name in STAR_TABLES:
+            write_table(tables[name], build, name)
+    finally:
+        files.remove(spark, scratch)
+    publish_build(spark, build)
+    return _counts(spark, build, STAR_TABLES)
+
+
+def stored_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The nine tables of the latest complete build under root."""
+    build = current_build(spark, root)
+    return {name: read_table(spark, build, name) for name in STAR_TABLES}
+
+
+def register_tables(spark: SparkSession, star_root: str, report_root: str) -> None:
+    """Let SQL read the nine stored star tables and the four stored reports by name."""
+    register_views(spark, stored_star(spark, star_root) | {name: read_table(spark, report_root, name) for name in REPORT_TABLES})
 
 
 def report_tables(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
     """The four reports computed from the star stored under star_root."""
-    star = {name: read_table(spark, star_root, name) for name in STAR_TABLES}
+    star = stored_star(spark, star_root)
     f, taxi = star["fct_trips"], star["dim_taxi_type"]
     return {
         "report_monthly_revenue": reports.report_monthly_revenue(f, star["dim_date"], taxi),

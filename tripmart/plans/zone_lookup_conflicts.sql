@@ -1,14 +1,4 @@
 -- Repeated zone ids and zone names shared by several ids.
--- DuckDB SQL over the raw tables yellow_trips, green_trips and taxi_zones.
-WITH
-zones AS (
-    SELECT
-        CAST(LocationID AS INTEGER) AS LocationID,
-        trim(Borough, '"') AS Borough,
-        trim(Zone, '"') AS Zone,
-        trim(service_zone, '"') AS service_zone
-    FROM taxi_zones
-)
 SELECT 'repeated_id' AS kind, CAST(LocationID AS VARCHAR) AS value, [LocationID] AS location_ids, count(*) AS rows
 FROM zones WHERE LocationID IS NOT NULL GROUP BY LocationID HAVING count(*) > 1
 UNION ALL

@@ -18,6 +18,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it appears at once or not at all."""
+    p, fs = _fs(spark, path)
+    fs.create(p, False).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, sorted."""
+    p, fs = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [])
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Every data file under path, recursively, sorted; hidden and marker files skipped.
 

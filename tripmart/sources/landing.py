@@ -62,6 +62,19 @@ def land(scanned: DataFrame, root: str, fleet: str) -> None:
     )
 
 
+def land_month(scanned: DataFrame, root: str, fleet: str, year: int, month: int) -> None:
+    """Store a delivery as the given month of a fleet, whatever keys its rows carry.
+
+    An empty delivery clears the month. Input that can't be read leaves it as it was.
+    """
+    delivery = scanned.withColumns({"file_year": F.lit(year), "file_month": F.lit(month)})
+    if delivery.isEmpty():
+        stored = delivery.select(*[name for name, _ in SOURCE_SPECS[fleet]])
+        stored.write.mode("overwrite").parquet(f"{fleet_path(root, fleet)}/year={year}/month={month}")
+    else:
+        land(delivery, root, fleet)
+
+
 def read_landed(spark: SparkSession, root: str, fleet: str) -> DataFrame:
     """All landed rows of a fleet: source columns plus the year and month keys."""
     schema = ddl(SOURCE_SPECS[fleet] + [("year", "int"), ("month", "int")])

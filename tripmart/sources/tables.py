@@ -1,13 +1,21 @@
 """Table sinks and named views.
 
 A table is a Parquet folder under a warehouse root, rebuilt in full on every write
-(never appended). Views expose DataFrames to SQL by name without storing them.
+(never appended). Tables that belong together are stored as a build: a new folder under
+root/builds that readers only see once all of its tables are complete. Views expose
+DataFrames to SQL by name without storing them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.sources import files
+
+_COMPLETE = "_COMPLETE"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -24,6 +32,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def new_build(spark: SparkSession, root: str) -> str:
+    """The folder of a build that comes after all others under root."""
+    earlier = files.matching(spark, f"{root.rstrip('/')}/builds/*")
+    number = 1 + max((int(path.rsplit("/", 1)[1].split("-")[0]) for path in earlier), default=0)
+    return f"{root.rstrip('/')}/builds/{number:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_build(spark: SparkSession, build: str) -> None:
+    """Make a build the one that readers see. Earlier ones stay for readers that use them."""
+    files.create_file(spark, f"{build}/{_COMPLETE}")
+
+
+def current_build(spark: SparkSession, root: str) -> str:
+    """The folder of the latest complete build under root."""
+    complete = files.matching(spark, f"{root.rstrip('/')}/builds/*/{_COMPLETE}")
+    if not complete:
+        raise FileNotFoundError(f"no complete build under {root}")
+    return complete[-1].rsplit("/", 1)[0]
+
+
 def register_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
     """Expose each DataFrame to spark.sql under its name, replacing older views."""
     for name, df in frames.items():

@@ -5,12 +5,17 @@ fleet's fixed source schema: extra fields are ignored, absent fields are NULL, f
 values of integer fields are rounded half away from zero, and the store-and-forward flag
 is parsed from text. Deliveries may disagree on a field's physical type (a count stored
 as int64 in one month and as double in the next), which a single Parquet scan cannot
-read, so files are grouped by their physical schema, each group is scanned once and
-cast, and the groups are unioned. The usual case, one schema, is a single scan.
+read. Spark merges the schemas of all files in one job; only where types conflict is the
+list of files, sorted by delivery, halved until each part agrees. The parts are cast and
+unioned. The usual case, one schema, is a single scan planned by a single job.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
@@ -19,8 +24,9 @@ from tripmart.functions.codes import parse_flag, to_int
 from tripmart.schemas import DELIVERY_KEYS, GREEN, SOURCE_SPECS, YELLOW
 from tripmart.sources.files import list_data_files
 
-# Delivery keys taken from a file's folders: .../2024/01 or .../year=2024/month=1/part-0.
-_PATH_KEYS = r"/(?:year=)?(\d{4})/(?:month=)?(\d{1,2})(?:/[^/]*)?$"
+# Delivery keys taken from a file's folders: .../2024/01, .../year=2024/month=1/part-0 or
+# .../file_year=2024/file_month=1/part-0.
+_PATH_KEYS = r"/(?:(?:file_)?year=)?(\d{4})/(?:(?:file_)?month=)?(\d{1,2})(?:/[^/]*)?$"
 
 
 def _field(schema: StructType, name: str):
@@ -60,28 +66,29 @@ def conform(raw: DataFrame, fleet: str) -> DataFrame:
     else:
         path = F.col("_metadata.file_path")
         keys = [
-            F.regexp_extract(path, _PATH_KEYS, 1).cast("int").alias("file_year"),
-            F.regexp_extract(path, _PATH_KEYS, 2).cast("int").alias("file_month"),
+            F.regexp_extract(path, _PATH_KEYS, 1).try_cast("int").alias("file_year"),
+            F.regexp_extract(path, _PATH_KEYS, 2).try_cast("int").alias("file_month"),
         ]
     return raw.select(*cols, *keys)
 
 
+def _read_alike(spark: SparkSession, files: list[str]) -> list[DataFrame]:
+    """The files in as few scans as their field types allow."""
+    try:
+        return [spark.read.option("mergeSchema", "true").parquet(*files)]
+    except (PySparkException, Py4JJavaError) as error:  # a type conflict comes as the latter
+        if len(files) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+    half = len(files) // 2
+    return _read_alike(spark, files[:half]) + _read_alike(spark, files[half:])
+
+
 def scan_trips(spark: SparkSession, path: str, fleet: str) -> DataFrame:
     """Every row of every delivery under path, repeats kept, in the fleet's source schema."""
     files = list_data_files(spark, path)
     if not files:
         raise FileNotFoundError(f"no trip files under {path}")
-    if len(files) == 1:
-        return conform(spark.read.parquet(files[0]), fleet)
-    groups: dict[str, list[str]] = {}
-    for f in files:
-        schema = spark.read.parquet(f).schema
-        groups.setdefault(schema.json(), []).append(f)
-    out = None
-    for group in groups.values():
-        part = conform(spark.read.parquet(*group), fleet)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, [conform(part, fleet) for part in _read_alike(spark, files)])
 
 
 def scan_yellow(spark: SparkSession, path: str) -> DataFrame:

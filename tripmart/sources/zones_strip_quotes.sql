@@ -1,12 +1,2 @@
 -- Zone lookup with enclosing quotes removed.
--- DuckDB SQL over the raw tables yellow_trips, green_trips and taxi_zones.
-WITH
-zones AS (
-    SELECT
-        CAST(LocationID AS INTEGER) AS LocationID,
-        trim(Borough, '"') AS Borough,
-        trim(Zone, '"') AS Zone,
-        trim(service_zone, '"') AS service_zone
-    FROM taxi_zones
-)
 SELECT * FROM zones
