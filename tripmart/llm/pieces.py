@@ -12,7 +12,7 @@ import functools
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import chain
 
 import numpy as np
@@ -56,7 +56,12 @@ class PieceCoder:
                 by_end[piece[-2:]].add(len(piece))
         #: Lengths of the pieces that end in two given characters, longest first.
         self.lengths = {end: sorted(found, reverse=True) for end, found in by_end.items()}
-        self.raw = {i: bytes([b]) for b, i in self.bytes.items()} | {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
+        #: The bytes that each id stands for.
+        self.raw = np.full(len(ids), b"", dtype=object)
+        for b, i in self.bytes.items():
+            self.raw[i] = bytes([b])
+        for piece, i in self.ids.items():
+            self.raw[i] = piece.replace(SPACE, " ").encode()
         self.adjacent: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
@@ -113,9 +118,12 @@ class PieceCoder:
         self.encode_words(words.difference(self.known))
         return [b"".join(map(self.known.__getitem__, own)) for own in marked]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text; control pieces have none. Bytes that are no UTF-8 become U+FFFD."""
-        return b"".join([self.raw.get(i, b"") for i in ids]).decode(errors="replace")[1:]
+    def decode(self, ids: Sequence[int]) -> str:
+        """The text; control pieces and numbers that are no ids have none. Bytes that are no UTF-8 become U+FFFD."""
+        own = np.asarray(ids, dtype=np.int64)
+        if own.size and (own.min() < 0 or own.max() >= len(self.raw)):
+            own = own[(own >= 0) & (own < len(self.raw))]
+        return b"".join(self.raw[own].tolist()).decode(errors="replace")[1:]
 
 
 @functools.lru_cache(1)
@@ -150,7 +158,8 @@ def decode_pieces(encoded: DataFrame, ids: str = "piece_ids", output: str = "dec
         for batch in batches:
             for k in range(0, len(batch), 500):
                 part = batch.slice(k, 500).select(kept)
-                texts = [coder.decode(part.column(ids)[i].values.tolist()) if part.column(ids)[i].is_valid else "" for i in range(len(part))]
+                lists = [x.values for x in part.column(ids)]
+                texts = ["" if x is None else coder.decode(x.fill_null(-1).to_numpy(zero_copy_only=False)) for x in lists]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*kept, output])
 
     return encoded.mapInArrow(run, schema)
