@@ -27,9 +27,10 @@ def test_ids_are_the_librarys_and_texts_come_back(spark):
     own = sentencepiece.SentencePieceProcessor(model_file=default_model())
     texts = TEXTS + random_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "decoded int, text string")
-    rows = {r.text: r for r in decode_pieces(encode_pieces(docs)).collect()}
+    rows = {r.text: r for r in decode_pieces(encode_pieces(docs, check="same")).collect()}
     for text in texts:
         assert rows[text].decoded == (text or "")
+        assert rows[text].same
         if text and "▁" not in text:
             assert rows[text].piece_ids == own.encode(text), text[:60]
 

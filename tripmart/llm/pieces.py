@@ -27,7 +27,9 @@ SPACE = "▁"
 #: Stands for a SPACE sign that is in a text itself. No text holds half a surrogate pair.
 LITERAL = "\ud800"
 #: Encoded words that a worker remembers; beyond it, only those of the latest texts are.
-MEMORY = 700_000
+MEMORY = 400_000
+#: Longer words, in characters, are encoded anew each time, so that memory stays bounded.
+LONGEST_KNOWN = 100
 
 
 def default_model() -> str:
@@ -116,7 +118,11 @@ class PieceCoder:
         if len(self.known) >= MEMORY:
             self.known = {word: self.known[word] for word in words if word in self.known}
         self.encode_words(words.difference(self.known))
-        return [b"".join(map(self.known.__getitem__, own)) for own in marked]
+        ids = [b"".join(map(self.known.__getitem__, own)) for own in marked]
+        for word in words:
+            if len(word) > LONGEST_KNOWN:
+                del self.known[word]
+        return ids
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text; control pieces and numbers that are no ids have none. Bytes that are no UTF-8 become U+FFFD."""
@@ -131,19 +137,27 @@ def load_coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
-def encode_pieces(docs: DataFrame, text: str = "text", model_path: str | None = None) -> DataFrame:
-    """Every row with `piece_ids array<int>`; null or empty texts have none. An input column of that name is replaced."""
+def encode_pieces(docs: DataFrame, text: str = "text", model_path: str | None = None, check: str | None = None) -> DataFrame:
+    """Every row with `piece_ids array<int>`; null or empty texts have none. An input column of that name is replaced.
+
+    With `check`, a boolean column of that name tells whether the ids decode to just the text (null: empty).
+    """
     with open(model_path or default_model(), "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
     at = docs.columns.index(text)
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
-        ids = load_coder(model.value).encode(batch.column(at).to_pylist())
+        coder, texts = load_coder(model.value), batch.column(at).to_pylist()
+        ids = coder.encode(texts)
         flat = np.frombuffer(b"".join(ids), "<i4")
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)])
-        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))]
+        made = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))]
+        if check:
+            same = [coder.decode(np.frombuffer(own, "<i4")) == (x or "") for own, x in zip(ids, texts, strict=True)]
+            made.append(pa.array(same, pa.bool_()))
+        return made
 
-    return add_columns(docs, text, "piece_ids array<int>", make)
+    return add_columns(docs, text, "piece_ids array<int>" + (f", `{check}` boolean" if check else ""), make)
 
 
 def decode_pieces(encoded: DataFrame, ids: str = "piece_ids", output: str = "decoded", model_path: str | None = None) -> DataFrame:
@@ -168,6 +182,4 @@ def decode_pieces(encoded: DataFrame, ids: str = "piece_ids", output: str = "dec
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ids of every document, and whether they decode to just its text."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(docs))
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), same.alias("round_trip"), "piece_ids")
+    return encode_pieces(docs, check="round_trip").select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "round_trip", "piece_ids")
