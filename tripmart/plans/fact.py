@@ -48,6 +48,8 @@ ALL_KEYS = [
     "trip_type_key",
     "payment_key",
 ]
+# Known from the trip itself, so it needs no lookup; only reports ask for it.
+PICKUP_HOUR = "hour"
 
 
 def unkeyed_fact(
@@ -56,7 +58,7 @@ def unkeyed_fact(
     small: dict[str, bool] | None = None,
     keys: list[str] | None = None,
 ) -> DataFrame:
-    """Fact rows with every key except trip_key, or only the listed `keys`.
+    """Fact rows with every key except trip_key, or only the listed `keys` (PICKUP_HOUR may be one).
 
     `dims` maps dimension names to DataFrames; dim_time must carry its micros column.
     `small` says which dimensions may be broadcast; unknown ones are counted here.
@@ -127,7 +129,8 @@ def unkeyed_fact(
         "pickup_location_key": F.col("pu_location_id").alias("pickup_location_key"),
         "dropoff_location_key": F.col("do_location_id").alias("dropoff_location_key"),
     }
-    return t.select(*[out.get(k, F.col(k)) for k in ALL_KEYS if k in wanted], *FACT_MEASURES)
+    hour = [F.floor(F.col("__pu_micros") / 3_600_000_000).cast("int").alias(PICKUP_HOUR)] if PICKUP_HOUR in wanted else []
+    return t.select(*[out.get(k, F.col(k)) for k in ALL_KEYS if k in wanted], *hour, *FACT_MEASURES)
 
 
 def fct_trips(

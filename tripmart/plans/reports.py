@@ -46,7 +46,15 @@ def report_peak_hours(fact: DataFrame, dim_time: DataFrame, dim_taxi_type: DataF
     """Trips per fleet for every observed pickup hour, ordered by hour."""
     rows = _with_fleet(fact, dim_taxi_type, ["pickup_time_key"])
     times = dim_time.select(F.col("time_key").alias("pickup_time_key"), "hour")
-    rows = lookup(rows, times, "pickup_time_key")
+    return trips_by_hour(lookup(rows, times, "pickup_time_key"))
+
+
+def peak_hours_of_trips(fact: DataFrame, dim_taxi_type: DataFrame) -> DataFrame:
+    """The same report from fact rows that carry their `hour`, without a second time lookup."""
+    return trips_by_hour(_with_fleet(fact, dim_taxi_type, ["hour"]))
+
+
+def trips_by_hour(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(F.col("hour").alias("hour_of_day"))
         .agg(_fleet_count(YELLOW).alias("yellow_taxi_trips"), _fleet_count(GREEN).alias("green_taxi_trips"))

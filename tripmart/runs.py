@@ -127,8 +127,8 @@ def report_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _report(spark, source_dir, lambda f, d: reports.report_peak_hours(f, d["dim_time"], d["dim_taxi_type"]),
-                   ["taxi_type_key", "pickup_time_key"])
+    return _report(spark, source_dir, lambda f, d: reports.peak_hours_of_trips(f, d["dim_taxi_type"]),
+                   ["taxi_type_key", fact.PICKUP_HOUR])
 
 
 def report_yellow_zones(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,6 +52,14 @@ def current_build(spark: SparkSession, root: str) -> str:
     return complete[-1].rsplit("/", 1)[0]
 
 
+def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Store df as a build of its own under root/name, which readers see once it is complete; returns the stored rows."""
+    build = new_build(df.sparkSession, table_path(root, name))
+    write_table(df, build, name)
+    publish_build(df.sparkSession, build)
+    return read_table(df.sparkSession, build, name)
+
+
 def register_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
     """Expose each DataFrame to spark.sql under its name, replacing older views."""
     for name, df in frames.items():

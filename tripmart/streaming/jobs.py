@@ -10,10 +10,24 @@ from tripmart.plans import staging, trips
 from tripmart.schemas import YELLOW
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(writer, checkpoint_dir: str, sink: str | None = None) -> None:
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
-    query = query.start(sink) if sink else query.start()
-    query.awaitTermination()
+    """Run until no new file is left. State lies on executors' disks, so it may outgrow their memory."""
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+        query = query.start(sink) if sink else query.start()
+        query.awaitTermination()
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")

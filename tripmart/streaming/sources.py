@@ -11,15 +11,13 @@ from tripmart.schemas import UNIFIED_COLUMNS
 from tripmart.sources.trips import conform
 
 
-def trip_stream(spark: SparkSession, watch_dir: str, fleet: str, file_schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def trip_stream(spark: SparkSession, watch_dir: str, fleet: str, file_schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """Rows of every file arriving under watch_dir, cast to the fleet's source schema.
 
     file_schema is the physical schema of the delivered files, delivery keys included
-    (as columns or as file_year=/file_month= folders).
+    (as columns or as file_year=/file_month= folders). A batch takes at most files_per_batch files.
     """
-    reader = spark.readStream.schema(file_schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(file_schema).option("maxFilesPerTrigger", files_per_batch)
     return conform(reader.parquet(watch_dir), fleet)
 
 
