@@ -56,6 +56,19 @@ def test_pattern_kinds_match_plain_python(spark):
     assert [s for s in rows[4] if s[0] == "local_phone"] == [("local_phone", 7, 19)]
 
 
+def test_account_numbers_end_at_their_country_length(spark):
+    accounts = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    after = ["", " Please pay", " THANKS", " 12345", " 7", ", A", " " + accounts[0]]
+    cases = [(f"é {before}{account}", account, after) for account in accounts for before in ("", "Pay ", "BE12 ") for after in ("", " Please pay", " THANKS", " 12345", " 7", ", A", f" {accounts[0]}")]
+    docs = spark.createDataFrame([(i, start + after) for i, (start, _, after) in enumerate(cases)], "doc_id long, text string")
+    rows = {r.doc_id: [(s.start, s.end) for s in r.pii if s.kind == "iban"] for r in find_personal_data(docs).collect()}
+    for i, (start, account, after) in enumerate(cases):
+        second = [(len(start) + 1, len(start + after))] if accounts[0] in after else []
+        assert rows[i] == [(len(start) - len(account), len(start)), *second], start + after
+    wrong = spark.createDataFrame([("DE893704004405320130001",), ("XDE89370400440532013000",), ("DE8937040044053201300 Please",)], "text string")
+    assert not [s for r in find_personal_data(wrong).collect() for s in r.pii if s.kind == "iban"]
+
+
 def test_empty_table_and_clashing_column(spark):
     docs = spark.createDataFrame([("x@y.zz", 1)], "text string, pii long")
     assert [len(r.pii) for r in find_personal_data(docs).collect()] == [1]

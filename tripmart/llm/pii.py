@@ -39,13 +39,38 @@ def is_iban(span: Column) -> Column:
     return F.char_length(plain).between(15, 34) & (F.aggregate(values, F.lit(0), lambda rest, v: F.when(v > 9, rest * 100 + v).otherwise(rest * 10 + v) % 97) == 1)
 
 
+#: Characters of an account number, by country code.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO FK GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """What a kind of data looks like, what confirms it, and the score without and with context.
 
     Patterns repeat without giving back, and start only where a run of their characters does,
-    so that time and stack stay small on endless runs; they find the same spans. `needs` is a
-    string that every span has.
+    so that time and stack stay small on endless runs. `needs` is a string that every span has.
+    With `taken`, the span is the first group, which looks ahead, and a match takes up only so
+    many characters: a span that isn't confirmed then hides none that starts inside it.
     """
 
     name: str
@@ -54,6 +79,7 @@ class Kind:
     score: float
     needs: str = ""
     context: str = ""
+    taken: int = 0
 
 
 #: In the order in which spans with the same start are listed.
@@ -62,7 +88,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", is_ip, 1.0, "."),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", is_card, 1.0),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone, 1.0, "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", is_iban, 0.9),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=((?:{IBAN})(?![A-Za-z0-9])))[A-Z]{{2}}", is_iban, 0.9, taken=2),
     Kind("local_phone", r"(?<![0-9A-Za-z+().-])\(?[0-9]{2,5}\)?(?:[ /.-][0-9]{2,5}){1,4}+(?![0-9A-Za-z])", lambda s: F.char_length(digits(s)).between(7, 12), 0.2, context=r"(?i)\b(?:phone|tel|telephone|mobile|call|fax|telefon|téléphone|teléfono)\b"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -96,10 +122,10 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
     The pieces between matches and the matches themselves alternate, so that their lengths
     add up to the positions.
     """
-    found = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("spans"), F.split(text, kind.pattern, -1).alias("gaps"))
+    found = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.taken else 0)).alias("spans"), F.split(text, kind.pattern, -1).alias("gaps"))
 
     def positions(f: Column) -> Column:
-        steps = F.zip_with(F.slice(f["gaps"], F.lit(1), F.size(f["spans"])), f["spans"], lambda g, s: (F.char_length(g) + F.char_length(s)).cast("long"))
+        steps = F.zip_with(F.slice(f["gaps"], F.lit(1), F.size(f["spans"])), f["spans"], lambda g, s: (F.char_length(g) + (F.lit(kind.taken) if kind.taken else F.char_length(s))).cast("long"))
         placed = F.arrays_zip(f["spans"].alias("span"), f["gaps"].alias("gap"), running_sums(steps).alias("before"))
         placed = F.filter(placed, lambda p: p["span"].isNotNull() & (kind.confirm(p["span"]) if kind.confirm else F.lit(True)))
 
