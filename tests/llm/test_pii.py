@@ -11,6 +11,8 @@ TEXTS = [
     "IBAN DE89 3704 0044 0532 0130 00 and DE88 3704 0044 0532 0130 00",
     "phone: 555 010 9999 but order 555 010 9999",
     "000000000000001.002.003.004 1.2.3.99999999999999999999",
+    "card 4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1",
+    "card 4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1",
     None,
     "",
     "9" * 30000 + " " + "a" * 30000 + "@b",

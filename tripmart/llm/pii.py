@@ -68,7 +68,8 @@ class Kind:
     """What a kind of data looks like, what confirms it, and the score without and with context.
 
     Patterns repeat without giving back, and start only where a run of their characters does,
-    so that time and stack stay small on endless runs. `needs` is a string that every span has.
+    so that time and stack stay small on endless runs. `needs` is a string that every span has;
+    without one, every span matches `digits`.
     With `taken`, the span is the first group, which looks ahead, and a match takes up only so
     many characters: a span that isn't confirmed then hides none that starts inside it.
     """
@@ -80,13 +81,14 @@ class Kind:
     needs: str = ""
     context: str = ""
     taken: int = 0
+    digits: str = "[0-9]{2}"
 
 
 #: In the order in which spans with the same start are listed.
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", None, 1.0, "@"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", is_ip, 1.0, "."),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", is_card, 1.0),
+    Kind("card", r"[0-9](?:[ -]?[0-9])++", is_card, 1.0, digits="[0-9][ -]?[0-9]"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone, 1.0, "+"),
     Kind("iban", rf"(?<![A-Za-z0-9])(?=((?:{IBAN})(?![A-Za-z0-9])))[A-Z]{{2}}", is_iban, 0.9, taken=2),
     Kind("local_phone", r"(?<![0-9A-Za-z+().-])\(?[0-9]{2,5}\)?(?:[ /.-][0-9]{2,5}){1,4}+(?![0-9A-Za-z])", lambda s: F.char_length(digits(s)).between(7, 12), 0.2, context=r"(?i)\b(?:phone|tel|telephone|mobile|call|fax|telefon|téléphone|teléfono)\b"),
@@ -138,7 +140,7 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
         return F.filter(F.transform(placed, span), lambda s: s["score"] >= MIN_SCORE)
 
     nothing = F.expr("cast(array() as array<struct<start:bigint,rank:int,kind:string,end:bigint,score:double>>)")
-    worth = F.contains(text, F.lit(kind.needs)) if kind.needs else text.rlike("[0-9]{2}")
+    worth = F.contains(text, F.lit(kind.needs)) if kind.needs else text.rlike(kind.digits)
     return F.when(worth, bind(found, positions)).otherwise(nothing)
 
 
