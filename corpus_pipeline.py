@@ -13,10 +13,24 @@ from tripmart.llm import decontaminate, language_id, line_dedup, near_dedup, pie
 from tripmart.session import scratch_path
 
 
+#: A text in a known language shares at least this part of its n-grams with the language. Held-out
+#: clean documents reach 0.40 and more, languages without labels up to 0.22, letter noise about 0.
+MIN_COVERAGE = 0.3
+#: With fewer letters, clean texts can miss the bound by one rare word, so they aren't held to it.
+JUDGED_LETTERS = 20
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: no text, no letters."""
+    """Drop documents without letters, and those in no language that `lang` names.
+
+    If there are no labels to learn from, all documents with letters stay.
+    """
     model = language_id.learn_filter(docs, "text", "lang", F.col("doc_id"))
-    return language_id.identify_languages(docs, model).where(F.col("lang_pred") != "und").select(*docs.columns)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = F.col("text").rlike(rf"(?:\p{{L}}\P{{L}}*+){{{JUDGED_LETTERS}}}")
+    known = (F.col("lang_pred") != "und") & ((F.col("coverage") >= MIN_COVERAGE) | ~judged)
+    return language_id.identify_languages(docs, model).where(known).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
