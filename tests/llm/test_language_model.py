@@ -42,6 +42,15 @@ def test_counts_and_base_scores(spark, monkeypatch, part_bytes):
     assert all(r.score < 0 and math.isfinite(r.score) for r in got.values())
 
 
+def test_scores_do_not_depend_on_the_parts(spark, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(texts()[:300])), "doc_id long, text string")
+    scores = []
+    for part_bytes, partitions in ((8 << 20, 1), (1000, 3), (1500, 12)):
+        monkeypatch.setattr(language_model, "PART_BYTES", part_bytes)
+        scores.append([r.score for r in sorted(score_documents(docs.repartition(partitions), F.col("doc_id") % 7 == 2).collect())])
+    assert all(math.isclose(a, b, rel_tol=1e-9) for other in scores[1:] for a, b in zip(scores[0], other, strict=True))
+
+
 def test_words_that_follow_are_likelier(spark):
     corpus = [(i, "a b a b a c") for i in range(20)]
     asked = [(100 + i, f"a {w}") for i, w in enumerate(["a", "b", "c", "new"])] + [(200, "a")]

@@ -27,8 +27,6 @@ from tripmart.llm.words import find_words, mixed, text_slices
 from tripmart.session import checkpoint_root
 
 PART_BYTES = 8 << 20
-#: One in so many parts serves to learn the weights.
-TUNING = 16
 #: Contexts seen up to 1, 3, 7, ... times share weights.
 BUCKETS = 21
 START, END = np.uint64(0x5741525453), np.uint64(0x444E45)
@@ -239,8 +237,7 @@ def score_documents(docs: DataFrame, held_out: Column, text: str = "text", doc_i
     vocabulary, tokens = (int(x) for x in np.sum(summary, axis=0)) if summary else (0, 0)
     starts = rows.where(~F.col("held_out")).count()
     mixture = Mixture(tokens, vocabulary, np.full((3, BUCKETS), 1 / 3))
-    tuning = f"pmod(xxhash64(part), {max(1, min(TUNING, n_parts // 4))}) = 0"
-    mixture.weights = learn_weights(with_totals(parts.where(tuning), totals.where(tuning)), ranges, mixture, starts)
+    mixture.weights = learn_weights(with_totals(parts, totals), ranges, mixture, starts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
