@@ -19,6 +19,16 @@ def test_pages_without_an_article_element():
     assert main_text(page) == ARTICLE
 
 
+LONG = "A long sentence, with commas, and with many words that say little, but say it at length. " * 4
+
+
+def test_articles_split_over_containers():
+    intro = "<h1>Title</h1><p>An introduction, which is short.</p>"
+    for inner in (f"<section>{f'<p>{LONG}</p>' * 6}</section>", f"<ul>{f'<li>{LONG}</li>' * 6}</ul>", f"<blockquote>{f'<p>{LONG}</p>' * 6}</blockquote>", f"<table>{f'<tr><td>{LONG}</td></tr>' * 6}</table>", f"<section><p>{LONG}</p></section>" * 6):
+        text = main_text(f"<body><nav>Home</nav><div>{intro}{inner}</div><footer>Made up, for tests.</footer></body>")
+        assert text == "\n\n".join(["Title", "An introduction, which is short.", *[LONG.strip()] * 6]), inner[:20]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text", "<p", "<p>a < b</p>", "<nav>only a menu</nav>", "<!-- never closed", "<b>" * 3000 + "deep" + "</b>" * 3000, '<p title="un>closed</p>']
     rows = spark.createDataFrame([(i, p, i) for i, p in enumerate(pages)], "page_id int, html string, n_chars int")

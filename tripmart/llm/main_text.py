@@ -37,6 +37,8 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|(\bhidden\b)""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
+#: Text whose path has less than this part of the best path's prose is an outlier.
+OUTLIER = 0.01
 
 
 @dataclass
@@ -127,6 +129,17 @@ def read_blocks(page: str) -> list[Block]:
     return [b for b in blocks if b.text()]
 
 
+def path_prose(blocks: list[Block], texts: list[str]) -> dict[str, float]:
+    """Per tag path: mean text length times mean punctuation."""
+    totals = defaultdict(lambda: [0, 0, 0])
+    for block, text in zip(blocks, texts, strict=True):
+        own = totals[block.element.path]
+        own[0] += 1
+        own[1] += len(text)
+        own[2] += len(PUNCTUATION.findall(text))
+    return {path: length * marks / n**2 for path, (n, length, marks) in totals.items()}
+
+
 def prose_scores(paths: list[str], texts: list[str]) -> np.ndarray:
     """Per block: mean text length times mean punctuation of its tag path, smoothed along the page."""
     totals = defaultdict(lambda: np.zeros(3))
@@ -138,19 +151,22 @@ def prose_scores(paths: list[str], texts: list[str]) -> np.ndarray:
 
 
 def content_root(blocks: list[Block], texts: list[str], chosen: np.ndarray) -> Element:
-    """The innermost container that holds most of the chosen text; an enclosing article counts as one."""
+    """The article that holds most of the chosen text, or else the innermost container of all prose but outliers."""
+    prose = path_prose(blocks, texts)
+    least = OUTLIER * max(prose.values())
     held: dict[int, int] = defaultdict(int)
+    content: dict[int, int] = defaultdict(int)
     elements: dict[int, Element] = {}
     for block, text, yes in zip(blocks, texts, chosen, strict=True):
         e = block.element
-        while yes and e is not None:
-            held[id(e)] += len(text)
+        is_prose = prose[e.path] >= least
+        while (yes or is_prose) and e is not None:
+            held[id(e)] += len(text) * bool(yes)
+            content[id(e)] += is_prose
             elements[id(e)] = e
             e = e.parent
-    most = 0.75 * max(held.values())
-    full = [e for k, e in elements.items() if held[k] >= most]
-    articles = [e for e in full if e.tag in ARTICLES]
-    containers = [e for e in full if e.tag in SCOPES or e.tag in ("td", "")]
+    articles = [e for k, e in elements.items() if e.tag in ARTICLES and held[k] >= 0.75 * max(held.values())]
+    containers = [e for k, e in elements.items() if (e.tag in SCOPES or e.tag in ("td", "")) and content[k] == max(content.values())]
     return min(articles, key=lambda e: len(e.path)) if articles else max(containers, key=lambda e: len(e.path))
 
 
