@@ -29,6 +29,13 @@ def test_articles_split_over_containers():
         assert text == "\n\n".join(["Title", "An introduction, which is short.", *[LONG.strip()] * 6]), inner[:20]
 
 
+def test_furniture_around_the_article():
+    body = '<nav>Home</nav><div class="sidebar">Other, shorter things.</div>%s<div class="comments"><article class="comment"><p>Nice, thanks.</p></article></div>'
+    for article in (f"<article><p>{LONG}</p></article>", f"<main><p>{LONG}</p></main>", f"<div><p>{LONG}</p></div>"):
+        for start, end in (('<div class="no-sidebar">', "</div>"), ('<div class="content-sidebar-wrap">', "</div>"), ("<form>", "</form>"), ('<form><div class="no-sidebar">', "</div></form>")):
+            assert main_text(f"<body>{start}{body % article}{end}</body>") == LONG.strip(), (start, article[:9])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text", "<p", "<p>a < b</p>", "<nav>only a menu</nav>", "<!-- never closed", "<b>" * 3000 + "deep" + "</b>" * 3000, '<p title="un>closed</p>']
     rows = spark.createDataFrame([(i, p, i) for i, p in enumerate(pages)], "page_id int, html string, n_chars int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,8 +16,9 @@ from tripmart.llm.batches import add_columns
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that never hold article text.
-DROPPED = frozenset("head nav footer aside form script style noscript template iframe object svg canvas button select dialog menu".split())
+#: Elements that never hold article text, and page furniture, which may wrap the article.
+UNSEEN = frozenset("head script style noscript template iframe object svg canvas button select".split())
+DROPPED = UNSEEN | frozenset("nav footer aside form dialog menu".split())
 #: An open paragraph or item ends where one of its kind, or for paragraphs any block, starts.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("html body div section article main table ul ol dl blockquote".split())
@@ -37,6 +38,8 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|(\bhidden\b)""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
+#: Furniture stays if it holds more than this part of the page's prose; less is enough around the only articles.
+WRAPPER_SHARE, ARTICLE_WRAPPER_SHARE = 0.5, 0.2
 #: Text whose path has less than this part of the best path's prose is an outlier.
 OUTLIER = 0.01
 
@@ -46,7 +49,12 @@ class Element:
     tag: str
     path: str
     parent: Element | None
-    dropped: bool
+    unseen: bool = False
+    furniture: bool = False
+    #: The nearest furniture and article around it, or itself.
+    wrapper: Element | None = None
+    article: Element | None = None
+    dropped: bool = False
 
 
 @dataclass
@@ -61,39 +69,39 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in DROPPED or (tag == "header" and not in_article):
-        return True
+def role_of(tag: str, attributes: str, in_article: bool) -> str:
+    """`unseen`, `furniture` or nothing."""
+    if tag in UNSEEN:
+        return "unseen"
+    role = "furniture" if tag in DROPPED or (tag == "header" and not in_article) else ""
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return role
     for name, a, b, c, hidden in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), a or b or c
         if hidden or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value, re.I)):
-            return True
+            return "unseen"
         if name in ("class", "id", "role") and FURNITURE.search(value):
-            return True
-    return False
+            role = "furniture"
+    return role
 
 
-def read_blocks(page: str) -> list[Block]:
-    """Blocks of text outside page furniture, in page order. Unclosed tags are closed as browsers do."""
-    top = Element("", "", None, False)
-    stack, blocks, current, at = [top], [], None, 0
+@dataclass
+class Piece:
+    """Text between two tags; pieces with the same number belong to one block."""
+
+    element: Element
+    text: str
+    number: int
+    linked: bool
+
+
+def read_pieces(page: str) -> tuple[list[Piece], list[Element]]:
+    """Text that can be seen, in page order, and furniture, outer first. Unclosed tags are closed as browsers do."""
+    stack, pieces, furniture, number, at = [Element("", "", None)], [], [], 0, 0
 
     def add(raw: str) -> None:
-        nonlocal current
-        element = stack[-1]
-        if element.dropped or not raw:
-            return
-        text = html.unescape(raw)
-        if current is None:
-            if not text.strip():
-                return
-            current = Block(element)
-            blocks.append(current)
-        current.parts.append(text)
-        if any(e.tag == "a" for e in stack):
-            current.linked += len(text.strip())
+        if raw and not stack[-1].unseen:
+            pieces.append(Piece(stack[-1], html.unescape(raw), number, any(e.tag == "a" for e in stack)))
 
     def close(tags: set[str] | frozenset[str], scopes: frozenset[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -113,7 +121,7 @@ def read_blocks(page: str) -> list[Block]:
             add(" ")
             continue
         if tag not in INLINE:
-            current = None
+            number += 1
         if token["end"]:
             close({tag}, frozenset() if tag in SCOPES or tag in DROPPED else SCOPES)
             continue
@@ -122,11 +130,38 @@ def read_blocks(page: str) -> list[Block]:
         elif tag not in INLINE:
             close({"p"}, SCOPES)
         if tag not in VOID:
-            parent = stack[-1]
-            in_article = any(e.tag in ARTICLES for e in stack)
-            stack.append(Element(tag, f"{parent.path}/{tag}", parent, parent.dropped or is_furniture(tag, token["attributes"], in_article)))
+            parent, attributes = stack[-1], token["attributes"]
+            role = role_of(tag, attributes, any(e.tag in ARTICLES for e in stack))
+            element = Element(tag, f"{parent.path}/{tag}", parent, parent.unseen or role == "unseen", role == "furniture", parent.wrapper, parent.article)
+            if element.furniture:
+                element.wrapper = element
+                furniture.append(element)
+            # Reader comments and teasers are often marked up as articles, too.
+            if tag == "main" or (tag == "article" and not any(FURNITURE.search(a or b or c) for _, a, b, c, _ in ATTRIBUTE.findall(attributes))):
+                element.article = element
+            stack.append(element)
     add(page[at:])
-    return [b for b in blocks if b.text()]
+    return pieces, furniture
+
+
+def as_blocks(pieces: list[Piece]) -> list[Block]:
+    blocks, number = [], None
+    for piece in pieces:
+        if piece.number != number:
+            if not piece.text.strip():
+                continue
+            number = piece.number
+            blocks.append(Block(piece.element))
+        blocks[-1].parts.append(piece.text)
+        if piece.linked:
+            blocks[-1].linked += len(piece.text.strip())
+    return blocks
+
+
+def is_inside(e: Element | None, root: Element) -> bool:
+    while e is not None and e is not root:
+        e = e.parent
+    return e is root
 
 
 def path_prose(blocks: list[Block], texts: list[str]) -> dict[str, float]:
@@ -140,6 +175,45 @@ def path_prose(blocks: list[Block], texts: list[str]) -> dict[str, float]:
     return {path: length * marks / n**2 for path, (n, length, marks) in totals.items()}
 
 
+def find_wrappers(pieces: list[Piece]) -> set[int]:
+    """Furniture, by identity, that holds the page's article or most of its prose.
+
+    Each tag path counts once, so that many comments don't outweigh an article.
+    """
+    blocks = as_blocks(pieces)
+    prose = path_prose(blocks, [b.text() for b in blocks])
+    whole, everywhere = sum(prose.values()), Counter(b.element.path for b in blocks)
+    held: dict[int, Counter[str]] = defaultdict(Counter)
+    articles: dict[int, set[str]] = defaultdict(set)
+    free = False
+    for block in blocks:
+        article, e = block.element.article, block.element.wrapper
+        free |= article is not None and article.wrapper is None
+        while e is not None:
+            held[id(e)][block.element.path] += 1
+            if article is not None and is_inside(article, e):
+                articles[id(e)].add(article.tag)
+            e = e.parent.wrapper
+    found = set()
+    for e, paths in held.items():
+        inside = sum(prose[p] for p in paths)
+        outside = whole - sum(prose[p] for p, n in paths.items() if n == everywhere[p])
+        share = inside / (inside + outside) if inside else 0
+        if "main" in articles[e] or (share > (ARTICLE_WRAPPER_SHARE if articles[e] and not free else WRAPPER_SHARE) and (articles[e] or not free)):
+            found.add(e)
+    return found
+
+
+def read_blocks(page: str) -> list[Block]:
+    """Blocks of text outside page furniture, in page order. Furniture around the article counts as none."""
+    pieces, furniture = read_pieces(page)
+    wrappers = find_wrappers(pieces) if furniture else set()
+    for e in furniture:
+        outer = e.parent.wrapper
+        e.dropped = id(e) not in wrappers or (outer is not None and outer.dropped)
+    return [b for b in as_blocks([p for p in pieces if p.element.wrapper is None or not p.element.wrapper.dropped]) if b.text()]
+
+
 def prose_scores(paths: list[str], texts: list[str]) -> np.ndarray:
     """Per block: mean text length times mean punctuation of its tag path, smoothed along the page."""
     totals = defaultdict(lambda: np.zeros(3))
@@ -179,14 +253,8 @@ def main_text(page: str | None) -> str:
     scores = prose_scores([b.element.path for b in blocks], texts)
     chosen = scores >= min(scores.std(), scores.max())
     root = content_root(blocks, texts, chosen)
-
-    def inside(e: Element | None) -> bool:
-        while e is not None and e is not root:
-            e = e.parent
-        return e is root
-
     menu = [b.linked >= 0.9 * len(t) and not c and b.element.tag != "p" for b, t, c in zip(blocks, texts, chosen, strict=True)]
-    return "\n\n".join(t for b, t, m in zip(blocks, texts, menu, strict=True) if not m and inside(b.element))
+    return "\n\n".join(t for b, t, m in zip(blocks, texts, menu, strict=True) if not m and is_inside(b.element, root))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
