@@ -33,3 +33,18 @@ def test_neighbours_do_not_matter(spark, labelled):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(["fox", "hunde und", "лиса", "a b"] * 3)], "id int, text string")
     one, many = (sorted(identify_languages(docs.repartition(n), model).collect()) for n in (1, 8))
     assert one == many
+
+
+def test_more_languages_than_a_mask_word_has_bits(spark):
+    # Made-up words, each repeated, stand for 130 languages.
+    words = {f"l{i:03}": "".join(chr(97 + (i * k + k * k) % 26) for k in (3, 5, 7, 11, 17, 19)) + chr(0x3B1 + i % 24) * 3 + chr(0x430 + i // 24) * 3 for i in range(130)}
+    labelled = spark.createDataFrame([(i, f"{word} " * 5, lang) for i, (lang, word) in enumerate(words.items())], "doc_id long, text string, lang string")
+    model = learn_filter(labelled, "text", "lang", F.col("doc_id"))
+    assert {r.lang: r.lang_pred for r in identify_languages(labelled, model).collect()} == {x: x for x in words}
+
+
+def test_labels_without_a_frequent_ngram(spark):
+    labelled = spark.createDataFrame([(1, "hello", "aa"), (2, "ok", "bb")], "doc_id long, text string, lang string")
+    model = learn_filter(labelled, "text", "lang", F.col("doc_id"))
+    assert model is None
+    assert {r.lang_pred for r in identify_languages(labelled, model).collect()} == {"und"}

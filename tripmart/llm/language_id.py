@@ -1,6 +1,6 @@
 """Language identification with Bloom filters that hold one bit per language.
 
-Each cell of the filter is a bitmask of languages. The masks at an n-gram's cells, combined by
+Each cell of the filter is a bitmask of languages, in as many 64-bit words as they need. The masks at an n-gram's cells, combined by
 AND, name all languages that use the n-gram in one lookup. A text's language is the one with
 the most n-grams, after subtracting the hits expected by chance.
 """
@@ -30,7 +30,7 @@ MIN_COUNT = 3
 CELL_BITS = 20
 PROBES = 2
 EDGE = " " * (GRAM - 3)
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 
 LETTERS = byte_codes(bytes(b for b in range(128) if not chr(b).isalpha()))
 LETTER = re.compile(r"[^\W\d_]")
@@ -53,8 +53,11 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilter:
+    """Languages, their masks (word, cell), and for each language the share of n-grams that hit by chance."""
+
     languages: list[str]
     cells: np.ndarray
+    by_chance: np.ndarray
 
     @staticmethod
     def places(keys: np.ndarray) -> Iterator[np.ndarray]:
@@ -65,28 +68,32 @@ class LanguageFilter:
     @classmethod
     def build(cls, rows: list[tuple[int, list[str]]]) -> LanguageFilter:
         languages = sorted({x for _, own in rows for x in own})
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"{len(languages)} languages; the filter has bits for {MAX_LANGUAGES}")
         bit = {x: 1 << i for i, x in enumerate(languages)}
         keys = np.array([k for k, _ in rows], np.int64).view(np.uint64)
-        masks = np.array([sum(bit[x] for x in own) for _, own in rows], np.uint64)
-        cells = np.zeros(1 << CELL_BITS, np.uint64)
-        for place in cls.places(keys):
-            np.bitwise_or.at(cells, place, masks)
-        return cls(languages, cells)
+        masks = [sum(bit[x] for x in own) for _, own in rows]
+        places = list(cls.places(keys))
+        cells = np.zeros((-(-len(languages) // WORD_BITS), 1 << CELL_BITS), np.uint64)
+        for w, word in enumerate(cells):
+            own = np.array([m >> w * WORD_BITS & (1 << WORD_BITS) - 1 for m in masks], np.uint64)
+            for place in places:
+                np.bitwise_or.at(word, place, own)
+        filled = [np.mean(cls.bits(cells[i // WORD_BITS], i)) for i in range(len(languages))]
+        return cls(languages, cells, np.array(filled) ** PROBES)
+
+    @staticmethod
+    def bits(words: np.ndarray, language: int) -> np.ndarray:
+        return (words >> np.uint64(language % WORD_BITS)) & np.uint64(1)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score (its share of all languages' hits) and coverage (its share of n-grams)."""
         keys, first = grams(texts)
-        masks = np.full(len(keys), np.iinfo(np.uint64).max, np.uint64)
-        for place in self.places(keys):
-            masks &= self.cells[place]
+        places = list(self.places(keys))
         n = np.diff(first).astype(float)
         hits = np.zeros((len(self.languages), len(texts)))
-        for i in range(len(self.languages)):
-            bits = (masks >> np.uint64(i)) & np.uint64(1)
-            by_chance = np.mean((self.cells >> np.uint64(i)) & np.uint64(1)) ** PROBES
-            found = np.diff(np.concatenate([[0], np.cumsum(bits, dtype=np.int64)])[first])
+        for i, by_chance in enumerate(self.by_chance):
+            if i % WORD_BITS == 0:
+                masks = np.bitwise_and.reduce([self.cells[i // WORD_BITS][place] for place in places])
+            found = np.diff(np.concatenate([[0], np.cumsum(self.bits(masks, i), dtype=np.int64)])[first])
             hits[i] = np.maximum(found - n * by_chance, 0) / (1 - by_chance)
         best = hits.argmax(0)
         top = hits[best, np.arange(len(texts))]
@@ -99,7 +106,7 @@ class LanguageFilter:
 def learn_filter(labelled: DataFrame, text: str, language: str, sample_key: Column, sample_docs: int = SAMPLE_DOCS) -> LanguageFilter | None:
     """Filters from about `sample_docs` documents per language, drawn by a hash of `sample_key`.
 
-    Rows without a text or language are left out; None if no row is left.
+    Rows without a text or language are left out; None if no row is left, or no n-gram is frequent enough.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(F.col(text).alias("text"), F.col(language).alias("language"), F.pmod(F.xxhash64(sample_key), F.lit(1 << 30)).alias("draw"))
     sizes = {r.language: r["count"] for r in rows.groupBy("language").count().collect()}
@@ -125,7 +132,8 @@ def learn_filter(labelled: DataFrame, text: str, language: str, sample_key: Colu
     rate = F.col("n") / F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, float(n))])[F.col("language")]
     by_gram = counts.withColumn("rate", rate).groupBy("gram").agg(F.sum("n").alias("n"), F.max("rate").alias("top"), F.collect_list(F.struct("language", "rate")).alias("uses"))
     chosen = by_gram.where(F.col("n") >= MIN_COUNT).select("gram", F.transform(F.filter("uses", lambda u: u["rate"] >= F.col("top") * RATE_SHARE), lambda u: u["language"]).alias("languages"))
-    return LanguageFilter.build([(r.gram, r.languages) for r in chosen.collect()])
+    uses = [(r.gram, r.languages) for r in chosen.collect()]
+    return LanguageFilter.build(uses) if uses else None
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter | None, text: str = "text") -> DataFrame:
