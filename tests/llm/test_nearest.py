@@ -38,3 +38,11 @@ def test_few_rows(spark):
     assert [tuple(r) for r in nearest_vectors(table, "vec_id % 20 = 0").collect()] == [(0, 1, 1, 2.0)]
     assert nearest_vectors(table.where("vec_id = 0"), "vec_id % 20 = 0").collect() == []
     assert nearest_vectors(table.limit(0), "vec_id % 20 = 0").collect() == []
+
+
+def test_small_far_groups_get_all_their_rows(spark):
+    draw = np.random.default_rng(5)
+    vectors = np.vstack([draw.normal(size=(1990, 8)) * 0.1 + np.eye(8)[0] * 5, draw.normal(size=(10, 8)) * 0.01 - np.eye(8)[0] * 5])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, "vec_id >= 1980").groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(1980, 2000), 20)

@@ -105,6 +105,17 @@ class CentroidGraph:
         far = np.maximum(far, 0)
         return np.nonzero(far <= far.min(1, keepdims=True) * ratio**2 + 1e-12)
 
+    def topped_up(self, vectors: np.ndarray, at: np.ndarray, lists: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs (vector, list), with further lists by distance until a vector's lists hold `least` rows."""
+        read = np.zeros((len(vectors), len(sizes)), np.bool_)
+        read[at, lists] = True
+        short = np.flatnonzero(read @ sizes < least)
+        distance = (self.centroids**2).sum(1) - 2 * vectors[short] @ self.centroids.T
+        order = np.argsort(np.where(read[short], -np.inf, distance), axis=1, kind="stable")
+        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        read[short[:, None], order] |= before < least
+        return np.nonzero(read)
+
 
 def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     """vec_id and v, an array of doubles: one row per id, without null, zero and non-finite vectors."""
@@ -124,7 +135,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str
     ties go to the smaller id. Null, zero and non-finite vectors take no part. Of rows that
     repeat an id, the smallest vector counts. All vectors must have the same length.
 
-    Lists are read whole. A list with many rows, such as copies of one vector, is dealt out to
+    A query whose near lists hold fewer than k other rows reads further ones, so it gets k rows
+    if there are as many. Lists are read whole. A list with many rows, such as copies of one vector, is dealt out to
     several tasks, and each passes on its own k nearest.
     """
     rows = usable(vectors, vec_id, embedding).checkpoint()
@@ -137,24 +149,29 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str
     fitted = CentroidGraph.fit(as_matrix(sample.column("v").combine_chunks()), size.reach) if len(sample) else CentroidGraph(np.zeros((1, 1)), np.zeros((1, 0), int), size.reach)
     index = rows.sparkSession.sparkContext.broadcast(fitted)
 
-    def place(asks: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            graph = index.value
-            for batch in batches:
-                for i in range(0, len(batch), 512):
-                    part = batch.slice(i, 512)
-                    own = as_matrix(part.column("v"))
-                    own = np.hstack([own, np.zeros((len(own), 1))]) if asks else graph.lifted(own, graph.reach)
-                    at, lists = graph.search(own, graph.read_ratio if asks else JOIN_RATIO) if graph.links.size else (np.arange(len(own)), np.zeros(len(own), int))
-                    part = part.take(pa.array(at))
-                    yield pa.RecordBatch.from_arrays([pa.array(lists.astype(np.int64)), *part.columns], ["list", "vec_id", "v"])
-
-        return run
-
-    schema = "list long, vec_id long, v array<double>"
-    members = rows.mapInArrow(place(False), schema).checkpoint()
-    queries = rows.where(is_query).mapInArrow(place(True), schema)
+    def place(batches: Iterator[pa.RecordBatch], sizes: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+        """Rows with each list that they join or, given the lists' sizes, that they read."""
+        graph = index.value
+        for batch in batches:
+            for i in range(0, len(batch), 512):
+                part = batch.slice(i, 512)
+                own = as_matrix(part.column("v"))
+                own = graph.lifted(own, graph.reach) if sizes is None else np.hstack([own, np.zeros((len(own), 1))])
+                at, lists = graph.search(own, JOIN_RATIO if sizes is None else graph.read_ratio) if graph.links.size else (np.arange(len(own)), np.zeros(len(own), int))
+                if sizes is not None:
+                    at, lists = graph.topped_up(own, at, lists, sizes, k + 1)
+                first = np.diff(at, prepend=-1) > 0
+                part = part.take(pa.array(at))
+                yield pa.RecordBatch.from_arrays([pa.array(lists.astype(np.int64)), pa.array(first), *part.columns], ["list", "first", "vec_id", "v"])
+
+    schema = "list long, first boolean, vec_id long, v array<double>"
+    members = rows.mapInArrow(place, schema).checkpoint()
     blocks = members.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    # Each row counts in one of its lists only, so that sizes of lists add up to different rows.
+    sizes = np.zeros(len(fitted.centroids), np.int64)
+    for r in members.where("first").groupBy("list").count().collect():
+        sizes[r.list] = r["count"]
+    queries = rows.where(is_query).mapInArrow(lambda batches: place(batches, sizes), schema)
     held = members.join(F.broadcast(blocks), "list").select("list", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"), "vec_id", "v")
     asked = queries.join(F.broadcast(blocks), "list").select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "vec_id", "v")
     tasks = held.unionByName(asked).select(F.xxhash64("list", "block").alias("task"), "asks", "vec_id", "v").repartition("task").sortWithinPartitions("task")
