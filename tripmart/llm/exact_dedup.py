@@ -156,7 +156,8 @@ def group_equal_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     n_docs = rows.count()
     owner_bits = math.ceil(math.log2(n_docs / OWNED)) if n_docs > OWNED else 0
     texts = _store_texts(rows, n_docs, math.ceil(math.log2(n_docs + 1)) + SPARE_BITS, owner_bits)
-    marked = texts.join(_shared_fingerprints(texts, owner_bits), "block").withColumn("shared", F.getbit(F.col("bitmap")[(F.col("bit") / 64).cast("int")], (F.col("bit") % 64).cast("int")) == 1)
+    bitmaps = _shared_fingerprints(texts, owner_bits).hint("shuffle_hash")  # texts needn't be sorted
+    marked = texts.join(bitmaps, "block").withColumn("shared", F.getbit(F.col("bitmap")[(F.col("bit") / 64).cast("int")], (F.col("bit") % 64).cast("int")) == 1)
     own = [F.array_min("ids").alias("keep_id"), F.size("ids").cast("long").alias("group_size")]
     lone = marked.where("not shared").select("ids", "text_sha256", *own)
     suspects = marked.where("shared")
