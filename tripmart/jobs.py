@@ -2,9 +2,9 @@
 
 A warehouse run lands every monthly delivery of both fleets under its fleet, year and
 month key, loads and cleans the zone lookup, scans the landed data only after landing
-has finished, builds and stores the star, and then builds and stores the reports from
-the stored star. Each step overwrites what it owns, so rerunning after a failure is
-safe; the run is retried once.
+has finished, builds and stores the star, and then the reports from the stored star.
+Readers see star and reports together once both are complete, so rerunning after a
+failure is safe; the run is retried once.
 """
 
 from __future__ import annotations
@@ -46,11 +46,7 @@ def build_reports(spark: SparkSession, warehouse: str) -> DataFrame:
 def build_from_landing(spark: SparkSession, landing_root: str, warehouse: str) -> DataFrame:
     """Star and reports from the landed deliveries and the stored clean lookup."""
     zones = read_table(spark, warehouse, ZONES_TABLE)
-    star_counts = build_star_schema(
-        spark, landed_scan(spark, landing_root, YELLOW), landed_scan(spark, landing_root, GREEN), zones, warehouse
-    )
-    report_counts = build_reports(spark, warehouse)
-    return star_counts.unionByName(report_counts)
+    return star.build_all(spark, landed_scan(spark, landing_root, YELLOW), landed_scan(spark, landing_root, GREEN), zones, warehouse)
 
 
 def build_warehouse(

@@ -7,14 +7,14 @@ date, the minute of a clock time, the high bits of a code). Each bucket is numbe
 its own window, and bucket offsets come from a running sum over the bucket counts, a
 table whose size is bounded by the number of buckets, which is then broadcast.
 
-row_key numbers every row of a DataFrame 1..N in an open order without moving rows: the
-rows are written once together with the partition and position that each had, partitions
-are counted, and a row's key is its partition's offset plus its position.
+Rows of a stored table are numbered 1..N in an open order without moving or rewriting them:
+they are written once with the partition and position that each had, partitions are
+counted, and readers add a partition's offset to the position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.session import checkpoint_root, scratch_path
@@ -59,29 +59,52 @@ def ordered_key(
     )
 
 
-def row_key(rows: DataFrame, key: str, path: str | None = None) -> DataFrame:
-    """Prepend `key` = 1..N over all rows, dense and unique, in an open order.
+_PART, _PLACE = "__part", "__place"
+
+
+def offsets_path(path: str) -> str:
+    return f"{path}_offsets"
+
 
-    The rows are written once as Parquet, under the shared checkpoint folder unless `path`
-    names a new folder, with their partition and position as columns. So keys don't depend
-    on how later reads split the files. The folder is needed as long as the result is read;
-    a caller that has stored the result can remove it.
+def store_numbered(rows: DataFrame, path: str) -> None:
+    """Write the rows once to a new folder, and beside it where the numbers of each part begin.
+
+    Each row keeps the partition and position it was written from, so numbers don't depend on how
+    later reads split the files. `read_numbered` and `numbered_sql` add them up.
     """
-    spark = rows.sparkSession
-    path = path or scratch_path(spark, "row-key")
-    pid = "__pid"
+    part = F.spark_partition_id()
     # monotonically_increasing_id is (partition id << 33) + position in the partition.
-    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    rows.select(F.spark_partition_id().alias(pid), position.alias("__pos"), "*").write.parquet(path)
-    fixed = spark.read.parquet(path)
-    counts = fixed.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
+    place = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    rows.select(part.alias(_PART), place.alias(_PLACE), "*").write.parquet(path)
+    counts = rows.sparkSession.read.parquet(path).groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: bounded by the partition count.
-    running = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(pid, (F.sum("__n").over(running) - F.col("__n")).alias("__offset"))
-    cols = [F.col(f"`{c}`") for c in rows.columns]
-    return fixed.join(F.broadcast(offsets), pid, "inner").select(
-        (F.col("__offset") + F.col("__pos") + 1).cast("long").alias(key), *cols
-    )
+    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.select(_PART, (F.sum("__n").over(running) - F.col("__n")).alias("__before"))
+    offsets.coalesce(1).write.parquet(offsets_path(path))
+
+
+def read_numbered(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Rows written by `store_numbered` with `key` = 1..N in front."""
+    rows, offsets = spark.read.parquet(path), spark.read.parquet(offsets_path(path))
+    cols = [F.col(f"`{c}`") for c in rows.columns if c not in (_PART, _PLACE)]
+    return rows.join(F.broadcast(offsets), _PART).select((F.col("__before") + F.col(_PLACE) + 1).alias(key), *cols)
+
+
+def numbered_sql(rows: str, offsets: str, key: str, columns: list[str]) -> str:
+    """The same as a SELECT over the names of both tables (or subqueries)."""
+    cols = ", ".join(f"`{c}`" for c in columns if c not in (_PART, _PLACE))
+    return f"SELECT __before + {_PLACE} + 1 AS {key}, {cols} FROM {rows} JOIN {offsets} USING ({_PART})"
+
+
+def row_key(rows: DataFrame, key: str, path: str | None = None) -> DataFrame:
+    """Prepend `key` = 1..N over all rows, dense and unique, in an open order.
+
+    The rows are stored under the shared checkpoint folder unless `path` names a new folder,
+    which is needed as long as the result is read.
+    """
+    path = path or scratch_path(rows.sparkSession, "row-key")
+    store_numbered(rows, path)
+    return read_numbered(rows.sparkSession, path, key)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ ALL_KEYS = [
     "trip_type_key",
     "payment_key",
 ]
+TRIP_KEY = "trip_key"
 # Known from the trip itself, so it needs no lookup; only reports ask for it.
 PICKUP_HOUR = "hour"
 
@@ -133,8 +134,6 @@ def unkeyed_fact(
     return t.select(*[out.get(k, F.col(k)) for k in ALL_KEYS if k in wanted], *hour, *FACT_MEASURES)
 
 
-def fct_trips(
-    filtered: DataFrame, dims: dict[str, DataFrame], small: dict[str, bool] | None = None, scratch: str | None = None
-) -> DataFrame:
-    """The keyed fact; trip_key numbers all rows 1..N without gaps (`scratch`: see row_key)."""
-    return row_key(unkeyed_fact(filtered, dims, small), "trip_key", scratch)
+def fct_trips(filtered: DataFrame, dims: dict[str, DataFrame], small: dict[str, bool] | None = None) -> DataFrame:
+    """The keyed fact; trip_key numbers all rows 1..N without gaps."""
+    return row_key(unkeyed_fact(filtered, dims, small), TRIP_KEY)

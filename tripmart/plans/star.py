@@ -2,9 +2,9 @@
 
 build_star computes the eight dimensions and the fact from raw deliveries and the zone
 lookup, then stores the nine tables as one build; build_reports reads the stored star back
-and stores the four reports. Readers see a build only when all nine tables are complete, so
-a failed build leaves the whole previous star in place; the fact is never appended to,
-because keys belong to one build.
+and stores the four reports; build_all stores all thirteen as one build. Readers see a build
+only when all of its tables are complete, so a failed build leaves the previous tables in
+place; the fact is never appended to, because keys belong to one build.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.rules import passes_all
 from tripmart.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
-from tripmart.operators.keys import materialize
+from tripmart.operators.keys import materialize, read_numbered, store_numbered
 from tripmart.plans import dimensions, fact, reports, staging, trips
 from tripmart.schemas import GREEN, REPORT_TABLES, STAR_TABLES, YELLOW
-from tripmart.session import scratch_path
-from tripmart.sources import files
-from tripmart.sources.tables import current_build, new_build, publish_build, read_table, register_views, write_table
+from tripmart.sources.tables import current_build, new_build, publish_build, read_table, register_views, table_path, write_table
+
+FACT = "fct_trips"
 
 
 def model(
@@ -51,52 +51,87 @@ def model(
     return dims, trips.filtered_trips(union.distinct()), small
 
 
-def star_tables(
-    scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame, scratch: str | None = None
-) -> dict[str, DataFrame]:
-    """The nine star tables, computed but not stored; the fact's rows lie in `scratch` until they are."""
+def star_tables(scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame) -> dict[str, DataFrame]:
+    """The nine star tables, computed but not stored as a build."""
     dims, filtered, small = model(scanned_yellow, scanned_green, zones_clean)
     tables = dict(dims)
     tables["dim_time"] = dims["dim_time"].drop("micros")
-    tables["fct_trips"] = fact.fct_trips(filtered, dims, small, scratch)
+    tables[FACT] = fact.fct_trips(filtered, dims, small)
     return tables
 
 
-def _counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     # One small row per stored table; each count reads Parquet metadata only.
-    rows = [(name, read_table(spark, root, name).count()) for name in names]
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
+    return spark.createDataFrame([(name, df.count()) for name, df in tables.items()], "table_name string, rows bigint")
+
+
+def store_star(scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame, build: str) -> None:
+    """Write the nine tables into the folder of a build; the fact's rows are written once."""
+    dims, filtered, small = model(scanned_yellow, scanned_green, zones_clean)
+    for name in STAR_TABLES:
+        if name == FACT:
+            store_numbered(fact.unkeyed_fact(filtered, dims, small), table_path(build, FACT))
+        else:
+            write_table(dims[name].drop("micros"), build, name)
+
+
+def read_star(spark: SparkSession, build: str) -> dict[str, DataFrame]:
+    """The nine tables in the folder of a build."""
+    tables = {name: read_table(spark, build, name) for name in STAR_TABLES if name != FACT}
+    return tables | {FACT: read_numbered(spark, table_path(build, FACT), fact.TRIP_KEY)}
+
+
+def read_reports(spark: SparkSession, build: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, build, name) for name in REPORT_TABLES}
+
+
+def store_reports(spark: SparkSession, star: dict[str, DataFrame], build: str) -> None:
+    """Write the four reports over the given star into the folder of a build."""
+    for name, df in report_tables(star).items():
+        write_table(df.coalesce(1), build, name)
 
 
 def build_star(spark: SparkSession, scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame, root: str) -> DataFrame:
     """Build and store the star under root; returns (table_name, rows) per stored table."""
-    scratch = scratch_path(spark, "row-key")
     build = new_build(spark, root)
-    try:
-        tables = star_tables(scanned_yellow, scanned_green, zones_clean, scratch)
-        for name in STAR_TABLES:
-            write_table(tables[name], build, name)
-    finally:
-        files.remove(spark, scratch)
+    store_star(scanned_yellow, scanned_green, zones_clean, build)
     publish_build(spark, build)
-    return _counts(spark, build, STAR_TABLES)
+    return _counts(spark, read_star(spark, build))
+
+
+def store_build(spark: SparkSession, scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame, root: str) -> str:
+    """Store star and reports as one build under root that readers don't see yet; returns its folder."""
+    build = new_build(spark, root)
+    store_star(scanned_yellow, scanned_green, zones_clean, build)
+    store_reports(spark, read_star(spark, build), build)
+    return build
+
+
+def build_all(spark: SparkSession, scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame, root: str) -> DataFrame:
+    """Build star and reports and let readers of root see all thirteen tables at once; returns their row counts."""
+    build = store_build(spark, scanned_yellow, scanned_green, zones_clean, root)
+    publish_build(spark, build)
+    return _counts(spark, read_star(spark, build) | read_reports(spark, build))
 
 
 def stored_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The nine tables of the latest complete build under root."""
-    build = current_build(spark, root)
-    return {name: read_table(spark, build, name) for name in STAR_TABLES}
+    return read_star(spark, current_build(spark, root))
+
+
+def reports_root(root: str) -> str:
+    """Where reports that were built on their own are kept."""
+    return f"{root.rstrip('/')}/reports"
 
 
 def register_tables(spark: SparkSession, star_root: str, report_root: str) -> None:
-    """Let SQL read the nine stored star tables and the four stored reports by name."""
-    register_views(spark, stored_star(spark, star_root) | {name: read_table(spark, report_root, name) for name in REPORT_TABLES})
+    """Let SQL of this session read the nine stored star tables and the four stored reports by name."""
+    register_views(spark, stored_star(spark, star_root) | read_reports(spark, current_build(spark, reports_root(report_root))))
 
 
-def report_tables(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
-    """The four reports computed from the star stored under star_root."""
-    star = stored_star(spark, star_root)
-    f, taxi = star["fct_trips"], star["dim_taxi_type"]
+def report_tables(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four reports computed from a stored star."""
+    f, taxi = star[FACT], star["dim_taxi_type"]
     return {
         "report_monthly_revenue": reports.report_monthly_revenue(f, star["dim_date"], taxi),
         "report_peak_hours": reports.report_peak_hours(f, star["dim_time"], taxi),
@@ -106,10 +141,11 @@ def report_tables(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
 
 
 def build_reports(spark: SparkSession, star_root: str, root: str) -> DataFrame:
-    """Store the four reports under root from the stored star; returns their row counts."""
-    for name, df in report_tables(spark, star_root).items():
-        write_table(df.coalesce(1), root, name)
-    return _counts(spark, root, REPORT_TABLES)
+    """Store the four reports of the stored star together under root; returns their row counts."""
+    build = new_build(spark, reports_root(root))
+    store_reports(spark, stored_star(spark, star_root), build)
+    publish_build(spark, build)
+    return _counts(spark, read_reports(spark, build))
 
 
 def fleet_counts(fact_table: DataFrame, dim_taxi_type: DataFrame) -> DataFrame:

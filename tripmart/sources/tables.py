@@ -32,10 +32,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def build_name(build: str) -> str:
+    """A build's folder name, which no other build has: its number and a random part."""
+    return build.rstrip("/").rsplit("/", 1)[1]
+
+
+def build_number(build: str) -> int:
+    return int(build_name(build).split("-")[0])
+
+
 def new_build(spark: SparkSession, root: str) -> str:
     """The folder of a build that comes after all others under root."""
     earlier = files.matching(spark, f"{root.rstrip('/')}/builds/*")
-    number = 1 + max((int(path.rsplit("/", 1)[1].split("-")[0]) for path in earlier), default=0)
+    number = 1 + max((build_number(path) for path in earlier), default=0)
     return f"{root.rstrip('/')}/builds/{number:08d}-{uuid.uuid4().hex[:8]}"
 
 

@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import runs
+from tripmart.plans import catalog, inputs, star
 from tripmart.session import checkpoint_root
-from tripmart.sources.tables import replace_table
+from tripmart.sources.tables import publish_build, replace_table
+
+#: Database in which publish_named_tables lets SQL find the tables.
+DATABASE = "tripmart"
 
 
 def tables_root(spark: SparkSession) -> str:
@@ -47,3 +51,12 @@ def report_yellow_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_green_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     return _report(spark, "report_green_zones", runs.report_green_zones(spark, source_dir))
+
+
+def publish_named_tables(spark: SparkSession, source_dir: str, database: str = DATABASE) -> DataFrame:
+    """Build star and reports and let every session read them by name in `database`; a row per table and column."""
+    scans = inputs.scanned_yellow(spark, source_dir), inputs.scanned_green(spark, source_dir), inputs.clean_zones(spark, source_dir)
+    build = star.store_build(spark, *scans, f"{tables_root(spark)}/named")
+    publish_build(spark, build)
+    catalog.publish(spark, build, database)
+    return catalog.published_columns(spark.newSession(), database)
