@@ -111,6 +111,11 @@ def build_all(spark: SparkSession, scanned_yellow: DataFrame, scanned_green: Dat
     """Build star and reports and let readers of root see all thirteen tables at once; returns their row counts."""
     build = store_build(spark, scanned_yellow, scanned_green, zones_clean, root)
     publish_build(spark, build)
+    return table_counts(spark, build)
+
+
+def table_counts(spark: SparkSession, build: str) -> DataFrame:
+    """The row counts of the thirteen tables in the folder of a build."""
     return _counts(spark, read_star(spark, build) | read_reports(spark, build))
 
 

@@ -18,7 +18,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType, TimestampType
 
 from tripmart.functions.codes import parse_flag, to_int
 from tripmart.schemas import DELIVERY_KEYS, GREEN, SOURCE_SPECS, YELLOW
@@ -48,6 +48,9 @@ def _cast(schema: StructType, name: str, kind: str) -> Column:
         out = c if isinstance(f.dataType, BooleanType) else parse_flag(c)
     elif kind == "timestamp_ntz" and isinstance(f.dataType, StringType):
         out = F.to_timestamp_ntz(c)
+    elif kind == "timestamp_ntz" and isinstance(f.dataType, TimestampType):
+        # A cast would shift the wall-clock reading by the session's time zone.
+        out = F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit("1970-01-01").cast("timestamp_ntz"))
     else:
         out = c.cast(kind)
     return out.alias(name)
@@ -88,6 +91,11 @@ def scan_trips(spark: SparkSession, path: str, fleet: str) -> DataFrame:
     files = list_data_files(spark, path)
     if not files:
         raise FileNotFoundError(f"no trip files under {path}")
+    return scan_files(spark, files, fleet)
+
+
+def scan_files(spark: SparkSession, files: list[str], fleet: str) -> DataFrame:
+    """Every row of the given delivery files, whatever types each of them uses."""
     return reduce(DataFrame.unionByName, [conform(part, fleet) for part in _read_alike(spark, files)])
 
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import urlparse
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.rules import failed_rules, passes_all
-from tripmart.plans import staging, trips
-from tripmart.schemas import YELLOW
+from tripmart.plans import staging, star, trips
+from tripmart.schemas import DELIVERY_KEYS, FLEETS, GREEN, SOURCE_SPECS, YELLOW, ddl
+from tripmart.sources.files import exists
+from tripmart.sources.tables import publish_build
+from tripmart.sources.trips import scan_files
+from tripmart.streaming.sources import arriving_files
 
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -33,9 +39,19 @@ def _run(writer, checkpoint_dir: str, sink: str | None = None) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def ingest_files(scanned: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
-    """Append every newly arrived file's typed rows to a Parquet table, exactly once."""
-    _run(scanned.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir)
+def ingest_files(spark: SparkSession, watch_dir: str, fleet: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1000) -> None:
+    """Append the typed rows of every newly arrived file to a table, exactly once (see read_batches).
+
+    The stream carries paths, and each batch is scanned with the types its files have. So a file
+    may store a column otherwise than the files before it. A batch that is repeated after a
+    failure replaces its own folder of the table.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        files = [r.path for r in batch.collect()]  # at most files_per_batch
+        scan_files(spark, files, fleet).write.mode("overwrite").parquet(_batch_folder(table_dir, batch_id))
+
+    _run(arriving_files(spark, watch_dir, files_per_batch).writeStream.foreachBatch(store), checkpoint_dir)
 
 
 def append_distinct(distinct: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
@@ -133,3 +149,40 @@ def read_arrivals(spark: SparkSession, audit_dir: str) -> DataFrame:
             F.max("max_pickup").alias("max_pickup"),
         )
     )
+
+
+def _taken_in(spark: SparkSession, root: str, fleet: str) -> DataFrame:
+    schema = ddl(SOURCE_SPECS[fleet] + DELIVERY_KEYS)
+    path = f"{root}/taken/{fleet}"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def refresh_on_arrival(spark: SparkSession, watch_dir: str, zones_clean: DataFrame, root: str) -> None:
+    """Take in the files that arrived under watch_dir/yellow and watch_dir/green, then rebuild all tables.
+
+    Files that are there when a run starts cause one refresh together; without new files nothing
+    happens. Typed rows are kept under root/taken and progress under root/checkpoint. The thirteen
+    tables are stored as a build under root, which readers see once it is complete. A refresh that
+    failed is repeated by the next run, and no file is taken in twice.
+    """
+    folder = urlparse(watch_dir).path.rstrip("/") + "/"
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        arrived: dict[str, list[str]] = {fleet: [] for fleet in FLEETS}
+        for row in batch.collect():  # paths only
+            arrived[row.path.split(folder, 1)[1].split("/")[0]].append(row.path)
+        for fleet, files in arrived.items():
+            if files:
+                scan_files(spark, files, fleet).write.mode("overwrite").parquet(_batch_folder(f"{root}/taken/{fleet}", batch_id))
+        build = star.store_build(spark, _taken_in(spark, root, YELLOW), _taken_in(spark, root, GREEN), zones_clean, root)
+        publish_build(spark, build)
+        star.table_counts(spark, build).coalesce(1).write.mode("overwrite").parquet(_batch_folder(f"{root}/refreshes", batch_id))
+
+    _run(arriving_files(spark, watch_dir).writeStream.foreachBatch(refresh), f"{root}/checkpoint")
+
+
+def read_refreshes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per refresh, numbered from 1, and stored table, with the table's rows at that time."""
+    rows = spark.read.parquet(f"{root}/refreshes")
+    # A few rows per refresh, so one task can number them.
+    return rows.select(F.dense_rank().over(Window.orderBy("batch_id")).alias("refresh"), "table_name", "rows")

@@ -11,11 +11,24 @@ from tripmart.schemas import UNIFIED_COLUMNS
 from tripmart.sources.trips import conform
 
 
+def arriving_files(spark: SparkSession, watch_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The path of every file that arrives under watch_dir, at any depth; contents aren't read.
+
+    A file counts once, even if it is written again in place. Without files_per_batch, all files
+    that have arrived since the last run make one batch.
+    """
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema("path string, modificationTime timestamp, length long, content binary").load(watch_dir).select("path")
+
+
 def trip_stream(spark: SparkSession, watch_dir: str, fleet: str, file_schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """Rows of every file arriving under watch_dir, cast to the fleet's source schema.
 
     file_schema is the physical schema of the delivered files, delivery keys included
     (as columns or as file_year=/file_month= folders). A batch takes at most files_per_batch files.
+    Where files disagree on types, let jobs.ingest_files type them and stream its table.
     """
     reader = spark.readStream.schema(file_schema).option("maxFilesPerTrigger", files_per_batch)
     return conform(reader.parquet(watch_dir), fleet)
@@ -42,6 +55,3 @@ def distinct_stream(unified: DataFrame) -> DataFrame:
         else:
             normal.append(F.col(name))
     return unified.select(*normal).dropDuplicates(UNIFIED_COLUMNS)
-
-
-
