@@ -45,6 +45,11 @@ def micros_of_day(ts) -> Column:
     return whole + (seconds * MICROS_PER_SECOND).cast("long")
 
 
+def wall_micros(ts) -> Column:
+    """Microseconds on the wall clock since the start of 1970, every day counted as 24 hours."""
+    return F.unix_date(F.to_date(_col(ts))).cast("long") * (SECONDS_PER_DAY * MICROS_PER_SECOND) + micros_of_day(ts)
+
+
 def clock_text(micros) -> Column:
     """Fixed-width HH:MM:SS.ffffff text of a micros-of-day value; sorts like the value."""
     micros = _col(micros)

@@ -1,2 +1,2 @@
 -- Dates at either end of a valid trip.
-SELECT * FROM combined_dates
+SELECT DISTINCT CAST(moment AS DATE) AS date_ts FROM trip_ends

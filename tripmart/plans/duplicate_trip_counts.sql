@@ -1,81 +1,4 @@
 -- Delivered, distinct and removed rows per fleet and delivery.
-WITH yellow_scan_staged AS (
-    SELECT
-        VendorID AS vendor_id,
-        tpep_pickup_datetime AS pu_timestamp,
-        tpep_dropoff_datetime AS do_timestamp,
-        trip_distance AS trip_distance_in_miles,
-        PULocationID AS pu_location_id,
-        DOLocationID AS do_location_id,
-        passenger_count,
-        RatecodeID AS ratecode_id,
-        payment_type,
-        fare_amount,
-        extra AS misc_charges,
-        mta_tax,
-        improvement_surcharge,
-        tip_amount,
-        tolls_amount,
-        total_amount,
-        congestion_surcharge,
-        airport_fee,
-        CAST(NULL AS INTEGER) AS trip_type
-        , file_year, file_month
-    FROM yellow_scan
-),
-green_scan_staged AS (
-    SELECT
-        VendorID AS vendor_id,
-        lpep_pickup_datetime AS pu_timestamp,
-        lpep_dropoff_datetime AS do_timestamp,
-        trip_distance AS trip_distance_in_miles,
-        PULocationID AS pu_location_id,
-        DOLocationID AS do_location_id,
-        passenger_count,
-        RatecodeID AS ratecode_id,
-        payment_type,
-        fare_amount,
-        extra AS misc_charges,
-        mta_tax,
-        improvement_surcharge,
-        tip_amount,
-        tolls_amount,
-        total_amount,
-        CAST(NULL AS DOUBLE) AS congestion_surcharge,
-        CAST(NULL AS DOUBLE) AS airport_fee,
-        trip_type
-        , file_year, file_month
-    FROM green_scan
-),
-delivered AS (
-    SELECT
-        'green' AS taxi_type,
-        vendor_id,
-        pu_timestamp,
-        do_timestamp,
-        CAST((CAST(do_timestamp AS DATE) - CAST(pu_timestamp AS DATE)) AS BIGINT) * 86400
-            + (hour(do_timestamp) * 3600 + minute(do_timestamp) * 60 + second(do_timestamp))
-            - (hour(pu_timestamp) * 3600 + minute(pu_timestamp) * 60 + second(pu_timestamp)) AS trip_duration_seconds,
-        trip_distance_in_miles, pu_location_id, do_location_id, passenger_count, ratecode_id, payment_type,
-        fare_amount, misc_charges, mta_tax, improvement_surcharge, tip_amount, tolls_amount, total_amount,
-        congestion_surcharge, airport_fee, trip_type,
-        file_year, file_month
-    FROM green_scan_staged
-    UNION ALL
-    SELECT
-        'yellow' AS taxi_type,
-        vendor_id,
-        pu_timestamp,
-        do_timestamp,
-        CAST((CAST(do_timestamp AS DATE) - CAST(pu_timestamp AS DATE)) AS BIGINT) * 86400
-            + (hour(do_timestamp) * 3600 + minute(do_timestamp) * 60 + second(do_timestamp))
-            - (hour(pu_timestamp) * 3600 + minute(pu_timestamp) * 60 + second(pu_timestamp)) AS trip_duration_seconds,
-        trip_distance_in_miles, pu_location_id, do_location_id, passenger_count, ratecode_id, payment_type,
-        fare_amount, misc_charges, mta_tax, improvement_surcharge, tip_amount, tolls_amount, total_amount,
-        congestion_surcharge, airport_fee, trip_type,
-        file_year, file_month
-    FROM yellow_scan_staged
-)
 SELECT taxi_type, file_year, file_month,
        CAST(sum(copies) AS BIGINT) AS raw_rows,
        CAST(count(*) AS BIGINT) AS distinct_rows,

@@ -7,7 +7,7 @@ rows per group and task whatever the input size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.rules import passes_all, rules
@@ -192,3 +192,22 @@ def report_reconciliation(fact: DataFrame, dim_taxi_type: DataFrame, peak_hours:
         F.coalesce("fact_revenue", F.lit(0.0)).alias("fact_revenue"),
         F.coalesce("month_revenue", F.lit(0.0)).alias("month_revenue"),
     )
+
+
+CHARGES = ["fare_amount", "misc_charges", "mta_tax", "improvement_surcharge", "tip_amount", "tolls_amount", "congestion_surcharge", "airport_fee"]
+
+
+def _cents(name: str) -> Column:
+    """Whole cents of an amount, halves rounded away from zero; NULL if it is no number."""
+    amount = F.col(name)
+    return F.when(F.abs(amount) < float("inf"), amount).try_cast("decimal(30,2)") * 100
+
+
+def charge_total_audit(filtered: DataFrame) -> DataFrame:
+    """How many valid trips have a total that departs from the sum of their charges, by the difference in cents.
+
+    Missing charges count as 0. The difference is NULL if an amount is NaN or infinite.
+    """
+    charged = sum((F.when(F.col(c).isNull(), F.lit(0)).otherwise(_cents(c)) for c in CHARGES), F.lit(0))
+    difference = (_cents("total_amount") - charged).cast("long").alias("difference_cents")
+    return filtered.groupBy("taxi_type", difference).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))

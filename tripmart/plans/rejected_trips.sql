@@ -1,4 +1,2 @@
 -- Unified trips failing at least one rule, with the rules failed.
-SELECT * FROM (
-    SELECT *, CAST(list_filter([CASE WHEN NOT coalesce(vendor_id IN (1, 2), false) THEN 1 END, CASE WHEN NOT coalesce(trip_duration_seconds > 0, false) THEN 2 END, CASE WHEN NOT coalesce(trip_distance_in_miles > 0, false) THEN 3 END, CASE WHEN NOT coalesce(ratecode_id IN (1, 2, 3, 4, 5, 6), false) THEN 4 END, CASE WHEN NOT coalesce(payment_type IN (1, 2, 3, 4, 5, 6), false) THEN 5 END, CASE WHEN NOT coalesce(passenger_count > 0, false) THEN 6 END, CASE WHEN NOT coalesce(fare_amount > 0, false) THEN 7 END, CASE WHEN NOT coalesce(misc_charges >= 0, false) THEN 8 END, CASE WHEN NOT coalesce(mta_tax >= 0, false) THEN 9 END, CASE WHEN NOT coalesce(improvement_surcharge >= 0, false) THEN 10 END, CASE WHEN NOT coalesce(tip_amount >= 0, false) THEN 11 END, CASE WHEN NOT coalesce(tolls_amount >= 0, false) THEN 12 END, CASE WHEN NOT coalesce(total_amount > 0, false) THEN 13 END, CASE WHEN NOT coalesce((congestion_surcharge >= 0 OR congestion_surcharge IS NULL), false) THEN 14 END, CASE WHEN NOT coalesce((airport_fee >= 0 OR airport_fee IS NULL), false) THEN 15 END], lambda x: x IS NOT NULL) AS INTEGER[]) AS failed_rules FROM all_trips
-) WHERE len(failed_rules) > 0
+SELECT * FROM judged_trips WHERE len(failed_rules) > 0

@@ -1,33 +1,7 @@
 -- Rule failures per fleet and rule.
-WITH per_rule AS (
-    SELECT taxi_type, 1 AS rule, count(*) FILTER (WHERE NOT coalesce(vendor_id IN (1, 2), false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 2 AS rule, count(*) FILTER (WHERE NOT coalesce(trip_duration_seconds > 0, false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 3 AS rule, count(*) FILTER (WHERE NOT coalesce(trip_distance_in_miles > 0, false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 4 AS rule, count(*) FILTER (WHERE NOT coalesce(ratecode_id IN (1, 2, 3, 4, 5, 6), false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 5 AS rule, count(*) FILTER (WHERE NOT coalesce(payment_type IN (1, 2, 3, 4, 5, 6), false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 6 AS rule, count(*) FILTER (WHERE NOT coalesce(passenger_count > 0, false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 7 AS rule, count(*) FILTER (WHERE NOT coalesce(fare_amount > 0, false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 8 AS rule, count(*) FILTER (WHERE NOT coalesce(misc_charges >= 0, false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 9 AS rule, count(*) FILTER (WHERE NOT coalesce(mta_tax >= 0, false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 10 AS rule, count(*) FILTER (WHERE NOT coalesce(improvement_surcharge >= 0, false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 11 AS rule, count(*) FILTER (WHERE NOT coalesce(tip_amount >= 0, false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 12 AS rule, count(*) FILTER (WHERE NOT coalesce(tolls_amount >= 0, false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 13 AS rule, count(*) FILTER (WHERE NOT coalesce(total_amount > 0, false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 14 AS rule, count(*) FILTER (WHERE NOT coalesce((congestion_surcharge >= 0 OR congestion_surcharge IS NULL), false)) AS failed FROM all_trips GROUP BY taxi_type
-    UNION ALL SELECT taxi_type, 15 AS rule, count(*) FILTER (WHERE NOT coalesce((airport_fee >= 0 OR airport_fee IS NULL), false)) AS failed FROM all_trips GROUP BY taxi_type
-), totals AS (
-    SELECT taxi_type, count(*) AS total_rows FROM all_trips GROUP BY taxi_type
-), kept AS (
-    SELECT taxi_type, count(*) AS kept_rows FROM filtered_trips GROUP BY taxi_type
-), grid AS (
-    SELECT f.taxi_type, CAST(r.rule AS INTEGER) AS rule
-    FROM (VALUES ('green'), ('yellow')) AS f(taxi_type), range(1, 16) AS r(rule)
-)
-SELECT g.taxi_type, g.rule,
-       CAST(coalesce(p.failed, 0) AS BIGINT) AS failed_rows,
-       CAST(coalesce(t.total_rows, 0) AS BIGINT) AS total_rows,
-       CAST(coalesce(k.kept_rows, 0) AS BIGINT) AS kept_rows
-FROM grid AS g
-LEFT JOIN per_rule AS p ON p.taxi_type = g.taxi_type AND p.rule = g.rule
-LEFT JOIN totals AS t ON t.taxi_type = g.taxi_type
-LEFT JOIN kept AS k ON k.taxi_type = g.taxi_type
+SELECT taxi_type, CAST(rule AS INTEGER) AS rule,
+       count(*) FILTER (WHERE list_contains(failed_rules, rule)) AS failed_rows,
+       count(failed_rules) AS total_rows,
+       count(*) FILTER (WHERE len(failed_rules) = 0) AS kept_rows
+FROM (VALUES ('green'), ('yellow')) AS fleets(taxi_type) CROSS JOIN range(1, 16) AS numbers(rule) LEFT JOIN judged_trips USING (taxi_type)
+GROUP BY ALL

@@ -9,16 +9,20 @@ place; the fact is never appended to, because keys belong to one build.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.rules import passes_all
 from tripmart.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 from tripmart.operators.keys import materialize, read_numbered, store_numbered
-from tripmart.plans import dimensions, fact, reports, staging, trips
+from tripmart.plans import dimensions, fact, quality, reports, staging, trips
 from tripmart.schemas import GREEN, REPORT_TABLES, STAR_TABLES, YELLOW
 from tripmart.sources.tables import current_build, new_build, publish_build, read_table, register_views, table_path, write_table
 
+log = logging.getLogger(__name__)
+
 FACT = "fct_trips"
 
 
@@ -114,6 +118,32 @@ def build_all(spark: SparkSession, scanned_yellow: DataFrame, scanned_green: Dat
     return table_counts(spark, build)
 
 
+def build_faults(spark: SparkSession, build: str) -> list[str]:
+    """What is wrong with a stored build: empty tables, broken keys, reports that don't add up to the fact."""
+    star, stored_reports = read_star(spark, build), read_reports(spark, build)
+    faults = [f"{row.table_name} is empty" for row in table_counts(spark, build).where("rows = 0").collect()]
+    faults += [f"{row.check_name}: {row.violations} violations" for row in quality.fact_key_integrity(star).where("violations > 0").collect()]
+    sums = quality.report_reconciliation(star[FACT], star["dim_taxi_type"], stored_reports["report_peak_hours"], stored_reports["report_monthly_revenue"])
+    # Sums of the same doubles in another order may differ in their last digits.
+    close = F.abs(F.col("fact_revenue") - F.col("month_revenue")) <= 1e-9 * F.abs("fact_revenue")
+    agree = (F.col("fact_rows") == F.col("hour_trips")) & ((F.col("fact_revenue") == F.col("month_revenue")) | close)
+    return faults + [f"reports of {row.taxi_type} trips don't add up" for row in sums.where(~agree).collect()]
+
+
+def publish_if_sound(spark: SparkSession, scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame, root: str) -> list[str]:
+    """Build all thirteen tables out of readers' sight and publish them if they pass every test.
+
+    Returns the faults found, which are also reported as errors; with any, readers keep the build before.
+    """
+    build = store_build(spark, scanned_yellow, scanned_green, zones_clean, root)
+    faults = build_faults(spark, build)
+    for fault in faults:
+        log.error("%s isn't published: %s", build, fault)
+    if not faults:
+        publish_build(spark, build)
+    return faults
+
+
 def table_counts(spark: SparkSession, build: str) -> DataFrame:
     """The row counts of the thirteen tables in the folder of a build."""
     return _counts(spark, read_star(spark, build) | read_reports(spark, build))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.plans import analytics, approximate, dimensions, fact, flows, inputs, learning, quality, reports, staging, star, trips, views
+from tripmart.plans import analytics, approximate, details, dimensions, fact, flows, inputs, learning, occupancy, quality, reports, staging, star, trips, views
 from tripmart.schemas import GREEN, PICKUP_FIELD, YELLOW
 
 
@@ -231,6 +231,18 @@ tip_amount_model = _over_filtered(learning.tip_amount_model)
 zone_demand_clusters = _over_filtered(learning.zone_demand_clusters)
 fare_anomaly_flags = _over_filtered(learning.fare_anomaly_flags)
 zone_demand_forecast = _over_filtered(learning.zone_demand_forecast)
+charge_total_audit = _over_filtered(quality.charge_total_audit)
+peak_trips_in_progress = _over_filtered(occupancy.peak_trips_in_progress)
+shareable_trips = _over_filtered(occupancy.shareable_trips)
+
+
+def trip_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row of the fact with names and labels."""
+    return details.trip_details(inputs.filtered_trips(spark, source_dir), dim_location(spark, source_dir))
+
+
+def revenue_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return details.revenue_subtotals(trip_details(spark, source_dir))
 
 
 # Analysis over the star -------------------------------------------------------------------

@@ -10,6 +10,9 @@ read one schema whatever the original files used.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,11 @@ from pyspark.sql import functions as F
 
 from tripmart.schemas import DROPOFF_FIELD, FLEETS, PICKUP_FIELD, SOURCE_SPECS, ddl
 from tripmart.sources.files import exists
+from tripmart.sources.trips import scan_trips
+
+log = logging.getLogger(__name__)
+
+_LOG = "taxi_type string, year int, month int, path string, error string"
 
 # Columns of a landed row read back for both fleets.
 LANDED_COLUMNS = [
@@ -75,6 +83,48 @@ def land_month(scanned: DataFrame, root: str, fleet: str, year: int, month: int)
         land(delivery, root, fleet)
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Files to be landed as one month of a fleet, whatever their rows or folders say."""
+
+    fleet: str
+    year: int
+    month: int
+    path: str
+
+
+def _log_path(root: str) -> str:
+    return f"{root.rstrip('/')}/landings"
+
+
+def land_deliveries(spark: SparkSession, deliveries: Iterable[Delivery], root: str) -> list[Delivery]:
+    """Land deliveries one after another and return those that failed.
+
+    A failure is reported as an error, leaves what its month held and doesn't stop the others. Every
+    landing is added to a log beside the landed data (see landed_periods).
+    """
+    failed = []
+    for delivery in deliveries:
+        error = None
+        try:
+            land_month(scan_trips(spark, delivery.path, delivery.fleet), root, delivery.fleet, delivery.year, delivery.month)
+        except Exception as problem:
+            log.error("could not land %s", delivery, exc_info=True)
+            error = str(problem).split("\n")[0]
+            failed.append(delivery)
+        entry = (delivery.fleet, delivery.year, delivery.month, delivery.path, error)
+        spark.createDataFrame([entry], _LOG).coalesce(1).write.mode("append").parquet(_log_path(root))
+    return failed
+
+
+def landed_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every month that a landing was stated for: its stored rows and revenue now, and its failed landings."""
+    period = ["taxi_type", "year", "month"]
+    stated = spark.read.parquet(_log_path(root)).groupBy(*period).agg(F.count("error").alias("failed_landings"))
+    stored = read_all_landed(spark, root).groupBy(*period).agg(F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue"))
+    return stated.join(stored, period, "left").select(*period, F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "failed_landings")
+
+
 def read_landed(spark: SparkSession, root: str, fleet: str) -> DataFrame:
     """All landed rows of a fleet: source columns plus the year and month keys."""
     schema = ddl(SOURCE_SPECS[fleet] + [("year", "int"), ("month", "int")])

@@ -9,12 +9,16 @@ DataFrames to SQL by name without storing them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.sources import files
 
-_COMPLETE = "_COMPLETE"
+_COMPLETE, _REMOVED, _READERS = "_COMPLETE", "_REMOVED", "_READERS"
+#: Folders of the builds that this process made. Only these are ever removed.
+_made: set[str] = set()
 
 
 def table_path(root: str, name: str) -> str:
@@ -45,7 +49,9 @@ def new_build(spark: SparkSession, root: str) -> str:
     """The folder of a build that comes after all others under root."""
     earlier = files.matching(spark, f"{root.rstrip('/')}/builds/*")
     number = 1 + max((build_number(path) for path in earlier), default=0)
-    return f"{root.rstrip('/')}/builds/{number:08d}-{uuid.uuid4().hex[:8]}"
+    build = f"{root.rstrip('/')}/builds/{number:08d}-{uuid.uuid4().hex[:8]}"
+    _made.add(build_name(build))
+    return build
 
 
 def publish_build(spark: SparkSession, build: str) -> None:
@@ -61,6 +67,56 @@ def current_build(spark: SparkSession, root: str) -> str:
     return complete[-1].rsplit("/", 1)[0]
 
 
+@contextmanager
+def open_build(spark: SparkSession, root: str) -> Iterator[str]:
+    """The folder of the latest complete build, which isn't removed while it is open."""
+    while True:
+        build = current_build(spark, root)
+        mark = f"{build}/{_READERS}/{uuid.uuid4().hex}"
+        files.create_file(spark, mark)
+        if not files.exists(spark, f"{build}/{_REMOVED}"):
+            break
+        files.remove(spark, mark)  # it was removed just before; a later one is complete
+    try:
+        yield build
+    finally:
+        files.remove(spark, mark)
+
+
+def build_states(spark: SparkSession, root: str) -> dict[str, str]:
+    """Each complete build's folder, in order: `current` for the latest, `in use`, `superseded` or `removed`."""
+    builds = [path.rsplit("/", 1)[0] for path in files.matching(spark, f"{root.rstrip('/')}/builds/*/{_COMPLETE}")]
+
+    def state(build: str) -> str:
+        if files.exists(spark, f"{build}/{_REMOVED}"):
+            return "removed"
+        if build == builds[-1]:
+            return "current"
+        return "in use" if files.matching(spark, f"{build}/{_READERS}/*") else "superseded"
+
+    return {build: state(build) for build in builds}
+
+
+def expire_builds(spark: SparkSession, root: str) -> list[str]:
+    """Remove the tables of superseded builds that no reader has open; returns their folders.
+
+    A process removes only builds that it made, as a service does that builds again and again.
+    """
+    expired = []
+    for build, state in build_states(spark, root).items():
+        if state != "superseded" or build_name(build) not in _made:
+            continue
+        mark = f"{build}/{_REMOVED}"
+        files.create_file(spark, mark)  # from here on nobody opens it
+        if files.matching(spark, f"{build}/{_READERS}/*"):
+            files.remove(spark, mark)  # somebody just did
+            continue
+        for table in files.matching(spark, f"{build}/[a-z]*"):
+            files.remove(spark, table)
+        expired.append(build)
+    return expired
+
+
 def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     """Store df as a build of its own under root/name, which readers see once it is complete; returns the stored rows."""
     build = new_build(df.sparkSession, table_path(root, name))

@@ -27,6 +27,11 @@ def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_table(runs.rejected_trips(spark, source_dir), tables_root(spark), "rejected_trips")
 
 
+def trip_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readable trips for notebooks and dashboards."""
+    return replace_table(runs.trip_details(spark, source_dir), tables_root(spark), "trip_details")
+
+
 def clean_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """The zone lookup without enclosing quotes."""
     return replace_table(runs.zones_strip_quotes(spark, source_dir), tables_root(spark), "zones")
