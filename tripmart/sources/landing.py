@@ -109,8 +109,9 @@ def land_deliveries(spark: SparkSession, deliveries: Iterable[Delivery], root: s
         try:
             land_month(scan_trips(spark, delivery.path, delivery.fleet), root, delivery.fleet, delivery.year, delivery.month)
         except Exception as problem:
-            log.error("could not land %s", delivery, exc_info=True)
-            error = str(problem).split("\n")[0]
+            causes = [line for line in str(problem).splitlines() if line.startswith("Caused by: ")]
+            error = (causes or [str(problem).split("\n")[0]])[-1].removeprefix("Caused by: ")
+            log.error("could not land %s: %s", delivery, error)
             failed.append(delivery)
         entry = (delivery.fleet, delivery.year, delivery.month, delivery.path, error)
         spark.createDataFrame([entry], _LOG).coalesce(1).write.mode("append").parquet(_log_path(root))
