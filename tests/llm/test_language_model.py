@@ -1,6 +1,6 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +62,44 @@ def test_words_that_follow_are_likelier(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_documents(docs, F.lit(False)).collect() == []
+
+
+def plain_scores(tokens, held_out):
+    """The same mixture from dictionaries, with every training token weighed on its own."""
+    words, pairs, starts = Counter(), Counter(), 0
+    steps = {i: list(zip([0, *own[:-1]], own, strict=True)) for i, own in tokens.items()}  # 0 comes before a text
+    for i, own in steps.items():
+        if not held_out(i):
+            starts += 1
+            pairs.update(own)
+            words.update(w for _, w in own)
+    total, size = sum(words.values()), len(words)
+
+    def shares(pair, before, word, tokens):
+        return int(math.log2(before + 1)), (pair / before if before else 0, word / tokens, 1 / (size + 1))
+
+    seen = []
+    for i, own in steps.items():
+        if not held_out(i):
+            p, w = Counter(own), Counter(w for _, w in own)
+            seen += [shares(pairs[v, x] - p[v, x], (words[v] - w[v]) if v != 0 else starts - 1, words[x] - w[x], total - len(own)) for v, x in own]
+    weights = defaultdict(lambda: [1 / 3] * 3)
+    for _ in range(100):
+        found = defaultdict(lambda: [1e-3 / 3] * 3)
+        for bucket, s in seen:
+            parts = [a * b for a, b in zip(weights[bucket], s, strict=True)]
+            found[bucket] = [f + x / sum(parts) for f, x in zip(found[bucket], parts, strict=True)]
+        weights.update({b: [x / sum(f) for x in f] for b, f in found.items()})
+    out = {}
+    for i, own in steps.items():
+        each = [shares(pairs[v, x], words[v] if v != 0 else starts, words[x], total) for v, x in own]
+        out[i] = sum(math.log10(sum(a * b for a, b in zip(weights[bucket], s, strict=True))) for bucket, s in each)
+    return out
+
+
+def test_scores_equal_plain_expectation_maximisation(spark):
+    rows = list(enumerate(texts()[:300]))
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), F.col("doc_id") % 7 == 2).collect()
+    want = plain_scores({i: [*t.translate(UPPER).split(), None] for i, t in rows}, lambda i: i % 7 == 2)
+    # Learning counts probability ratios in steps of an eighth of a doubling.
+    assert all(math.isclose(r.score, want[r.doc_id], rel_tol=0.01) for r in got)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tripmart.llm.words import text_slices
+from tripmart.session import scratch_path
 
 #: Text handed to a function at once; one longer text is handed over alone.
 SLICE_BYTES = 4 << 20
+#: Spark's own limit.
+MAX_BUCKETS = 100_000
 
 
 def add_columns(docs: DataFrame, text: str, outputs: str, make: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
@@ -34,6 +38,17 @@ def add_columns(docs: DataFrame, text: str, outputs: str, make: Callable[[pa.Rec
     return docs.mapInArrow(run, StructType([docs.schema[c] for c in kept] + added.fields))
 
 
+def store_in_buckets(rows: DataFrame, column: str, number: int, name: str) -> DataFrame:
+    """The rows, stored so that joins on `column` leave them where they are."""
+    spark = rows.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    buckets = min(max(number, spark.sparkContext.defaultParallelism), MAX_BUCKETS)
+    rows.write.bucketBy(buckets, column).option("path", scratch_path(spark, name)).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # forgets the name; the files stay for the result
+    return stored
+
+
 def grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """One batch for each run of rows with the same integer `key`; rows must be sorted by it."""
     held: list[pa.RecordBatch] = []

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import math
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import grouped
+from tripmart.llm.batches import grouped, store_in_buckets
 from tripmart.llm.words import text_bytes, text_slices
-from tripmart.session import scratch_path
 
 #: Text in a block; one longer text is a block of its own.
 BLOCK_BYTES = 32 << 20
@@ -34,8 +32,8 @@ BLOCK_BYTES = 32 << 20
 OWNED = 1 << 20
 #: Extra bits of a fingerprint: one in 4,096 lone texts is taken for a possible copy.
 SPARE_BITS = 12
-#: Documents in a bucket of stored texts, and the most buckets a table may have.
-BUCKET_DOCS, MAX_BUCKETS = 50_000, 100_000
+#: Documents in a bucket of stored texts.
+BUCKET_DOCS = 50_000
 _WHITE = np.zeros(256, np.bool_)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -75,7 +73,6 @@ def golomb_decoded(data: bytes, n: int) -> np.ndarray:
 
 def _store_texts(docs: DataFrame, n_docs: int, fingerprint_bits: int, owner_bits: int) -> DataFrame:
     """Each block's different texts with their ids, fingerprint order and digest; a range's first row carries its message."""
-    spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
     ids_at, text_at = docs.columns.index("doc_id"), docs.columns.index("text")
     ranges = fingerprint_bits - owner_bits
@@ -118,12 +115,7 @@ def _store_texts(docs: DataFrame, n_docs: int, fingerprint_bits: int, owner_bits
                 block += 1
 
     stored = docs.mapInArrow(run, f"block long, bit long, text string, text_sha256 string, ids array<{id_type}>, owner long, n long, message binary")
-    name = f"equal_texts_{uuid.uuid4().hex}"
-    buckets = min(max(n_docs // BUCKET_DOCS + 1, spark.sparkContext.defaultParallelism), MAX_BUCKETS)
-    stored.write.bucketBy(buckets, "block").option("path", scratch_path(spark, "equal-texts")).saveAsTable(name)
-    table = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # forgets the name; the files stay for the result
-    return table
+    return store_in_buckets(stored, "block", n_docs // BUCKET_DOCS + 1, "equal_texts")
 
 
 def _shared_fingerprints(texts: DataFrame, owner_bits: int) -> DataFrame:

@@ -22,11 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import grouped
+from tripmart.llm.batches import grouped, store_in_buckets
 from tripmart.llm.words import find_words, mixed, text_slices
 from tripmart.session import checkpoint_root
 
 PART_BYTES = 8 << 20
+#: Documents in a bucket of stored parts.
+BUCKET_DOCS = 5_000
+#: Parts whose keys would fill one range: what one machine adds up in one go.
+RANGE_PARTS = 4
 #: Contexts seen up to 1, 3, 7, ... times share weights.
 BUCKETS = 21
 START, END = np.uint64(0x5741525453), np.uint64(0x444E45)
@@ -63,13 +67,17 @@ class Tokens:
 
 
 def packed(keys: np.ndarray) -> bytes:
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    """Sorted keys of one range as differences, in as many bytes as the largest one needs."""
+    gaps = np.diff(keys & _LOW, prepend=np.uint64(0))
+    width = max(1, -(-int(gaps.max()).bit_length() // 8))
+    return bytes([width]) + np.ascontiguousarray(gaps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return out.view("<u8").ravel()
+    width = data[0]
+    out = np.zeros(((len(data) - 1) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1).T
+    return np.cumsum(out.view("<u8").ravel(), dtype=np.uint64)
 
 
 def squeezed(counts: np.ndarray) -> bytes:
@@ -81,8 +89,8 @@ def spread(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), "<u4")
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Rows (part, docs): consecutive documents, compressed. A part's number is stored with it."""
+def pack_documents(docs: DataFrame, n_docs: int) -> DataFrame:
+    """Rows (part, docs): consecutive documents, compressed. Parts stay in place when their counts arrive."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
@@ -94,7 +102,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["part", "docs"])
                 part += 1
 
-    return docs.mapInArrow(run, "part long, docs binary").checkpoint()
+    return store_in_buckets(docs.mapInArrow(run, "part long, docs binary"), "part", n_docs // BUCKET_DOCS + 1, "text_parts")
 
 
 def unpack(row: pa.Scalar) -> pa.RecordBatch:
@@ -144,14 +152,14 @@ def count_totals(parts: DataFrame, ranges: int) -> DataFrame:
                 ["part", "kind", "place", "totals"],
             )
 
-    asked = parts.mapInArrow(ask, "task long, part long, keys binary, n binary")
+    asked = parts.select("part", "docs").mapInArrow(ask, "task long, part long, keys binary, n binary")
     return asked.repartition("task").sortWithinPartitions("task").mapInArrow(add_up, "part long, kind int, place int, totals binary").checkpoint()
 
 
 def with_totals(parts: DataFrame, totals: DataFrame) -> DataFrame:
     """Parts with their totals as one array of (kind, place, totals), in order."""
     answers = totals.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("kind", "place", "totals"))).alias("answers"))
-    return parts.join(answers, "part").select("docs", F.expr("transform(filter(answers, a -> a.kind = 0), a -> a.totals)").alias("words"), F.expr("transform(filter(answers, a -> a.kind = 1), a -> a.totals)").alias("pairs"))
+    return parts.join(answers.hint("shuffle_hash"), "part").select("docs", F.expr("transform(filter(answers, a -> a.kind = 0), a -> a.totals)").alias("words"), F.expr("transform(filter(answers, a -> a.kind = 1), a -> a.totals)").alias("pairs"))
 
 
 @dataclass
@@ -229,9 +237,8 @@ def score_documents(docs: DataFrame, held_out: Column, text: str = "text", doc_i
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
-    parts = pack_documents(rows)
-    n_parts = parts.count()
-    ranges = min(max(n_parts, 1), 1 << 16)
+    parts = pack_documents(rows, rows.count())
+    ranges = min(parts.count() // RANGE_PARTS + 1, 1 << 16)
     totals = count_totals(parts, ranges)
     summary = [np.frombuffer(r.totals, np.int64) for r in totals.where("part = -1 and kind = 0").select("totals").collect()]
     vocabulary, tokens = (int(x) for x in np.sum(summary, axis=0)) if summary else (0, 0)
