@@ -1,3 +1,5 @@
+import tracemalloc
+
 from tripmart.llm.main_text import extract_main_text, main_text
 
 # A made-up page with every kind of furniture.
@@ -42,3 +44,24 @@ def test_odd_pages(spark):
     got = [r.text for r in sorted(extract_main_text(rows).collect())]
     assert got[:9] == ["", "", "", "plain text", "<p", "a < b", "", "", "deep"]
     assert extract_main_text(rows.limit(0)).collect() == []
+
+
+def test_articles_stay_whole():
+    first = f'<h1><a href="/x">Title</a></h1><p>{LONG}</p>'
+    for name in ("related-work", "search-algorithm", "menu-for-sunday", "Notices-of-1848"):
+        assert main_text(f'<nav>Home</nav><article>{first}<section class="{name}"><h2>More</h2><p>Short.</p></section></article>') == f"Title\n\n{LONG.strip()}\n\nMore\n\nShort."
+    sources = '<h2>Sources</h2><ol><li><a href="/1">One</a></li><li><a href="/2">Two</a></li></ol>'
+    assert main_text(f"<article>{first}{sources}</article>").endswith("Sources\n\nOne\n\nTwo")
+    page = f'<div class="ad">Buy.</div><article>{first * 3}</article><article><p>It goes on, but not for long.</p></article><div class="commentList"><article class="comment"><p>{LONG}</p></article></div>'
+    assert main_text(page) == "\n\n".join(["Title", LONG.strip()] * 3 + ["It goes on, but not for long."])
+    assert main_text(f"<body><nav>Home</nav><div>{first}</div></body>") == f"Title\n\n{LONG.strip()}"
+
+
+def test_deeply_nested_pages():
+    n = 100_000
+    for tag, text in (("<div>", "x "), ('<div class="menu">', "x "), ("<b>", "")):
+        page = f"{(tag + text) * n}<p>{LONG}</p>" + "</i></div>" * n
+        tracemalloc.start()
+        found = main_text(page)
+        assert LONG.strip() in found and tracemalloc.get_traced_memory()[1] < 400e6
+        tracemalloc.stop()

@@ -24,11 +24,19 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 SCOPES = frozenset("html body div section article main table ul ol dl blockquote".split())
 ARTICLES = frozenset({"article", "main"})
 #: Words of class, id and role attributes that mark page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|sidebar|comments?|disqus|replies|nav|navbar|navigation|menu|breadcrumbs?"
-    r"|footer|masthead|site-header|page-header|contentinfo|complementary|search|social|share|sharing|related|newsletter|subscribe|popup|modal|dialog|alert)(?:$|[\s_-])",
-    re.I,
+FURNITURE = frozenset(
+    "ad ads adverts advert advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice notices sidebar comment comments disqus replies"
+    " nav navbar navigation menu breadcrumb breadcrumbs footer masthead contentinfo complementary search social share sharing related newsletter subscribe"
+    " popup modal dialog alert".split()
 )
+#: Words that may stand beside them. Any other word names a subject, as in `related-work`.
+LAYOUT = frozenset(
+    "area article articles bar blog block body bottom box button buttons container content form group header holder inner item items left link links list main"
+    " module outer page panel post posts primary reader right secondary section site thread top user widget wrap wrapper".split()
+)
+HEADERS = frozenset("site-header page-header".split())
+WORDS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|title|noscript|iframe|template)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -46,11 +54,16 @@ OUTLIER = 0.01
 
 @dataclass
 class Element:
+    """An element of a page. `path` numbers its tag path: like elements in like places share it."""
+
     tag: str
-    path: str
+    path: int
     parent: Element | None
+    at: int = 0
+    depth: int = 0
     unseen: bool = False
     furniture: bool = False
+    linked: bool = False
     #: The nearest furniture and article around it, or itself.
     wrapper: Element | None = None
     article: Element | None = None
@@ -69,6 +82,15 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+def names_furniture(value: str) -> bool:
+    """Whether a class, id or role attribute has a name made of furniture and layout words only."""
+    for name in value.split():
+        words = {word.lower() for word in WORDS.findall(name)}
+        if name.lower() in HEADERS or (words & FURNITURE and words <= FURNITURE | LAYOUT):
+            return True
+    return False
+
+
 def role_of(tag: str, attributes: str, in_article: bool) -> str:
     """`unseen`, `furniture` or nothing."""
     if tag in UNSEEN:
@@ -80,7 +102,7 @@ def role_of(tag: str, attributes: str, in_article: bool) -> str:
         name, value = name.lower(), a or b or c
         if hidden or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value, re.I)):
             return "unseen"
-        if name in ("class", "id", "role") and FURNITURE.search(value):
+        if name in ("class", "id", "role") and names_furniture(value):
             role = "furniture"
     return role
 
@@ -96,16 +118,22 @@ class Piece:
 
 
 def read_pieces(page: str) -> tuple[list[Piece], list[Element]]:
-    """Text that can be seen, in page order, and furniture, outer first. Unclosed tags are closed as browsers do."""
-    stack, pieces, furniture, number, at = [Element("", "", None)], [], [], 0, 0
+    """Text that can be seen, in page order, and all elements, outer first. Unclosed tags are closed as browsers do."""
+    root = Element("", 0, None)
+    stack, elements, pieces, number, at = [root], [root], [], 0, 0
+    paths: dict[tuple[int, str], int] = {}
+    opened: Counter[str] = Counter()
 
     def add(raw: str) -> None:
         if raw and not stack[-1].unseen:
-            pieces.append(Piece(stack[-1], html.unescape(raw), number, any(e.tag == "a" for e in stack)))
+            pieces.append(Piece(stack[-1], html.unescape(raw), number, stack[-1].linked))
 
     def close(tags: set[str] | frozenset[str], scopes: frozenset[str]) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in tags:
+                opened.subtract(e.tag for e in stack[i:])
                 del stack[i:]
                 return
             if stack[i].tag in scopes:
@@ -131,17 +159,19 @@ def read_pieces(page: str) -> tuple[list[Piece], list[Element]]:
             close({"p"}, SCOPES)
         if tag not in VOID:
             parent, attributes = stack[-1], token["attributes"]
-            role = role_of(tag, attributes, any(e.tag in ARTICLES for e in stack))
-            element = Element(tag, f"{parent.path}/{tag}", parent, parent.unseen or role == "unseen", role == "furniture", parent.wrapper, parent.article)
+            role = role_of(tag, attributes, bool(opened["article"] or opened["main"]))
+            path = paths.setdefault((parent.path, tag), len(paths) + 1)
+            element = Element(tag, path, parent, len(elements), parent.depth + 1, parent.unseen or role == "unseen", role == "furniture", parent.linked or tag == "a", parent.wrapper, parent.article)
             if element.furniture:
                 element.wrapper = element
-                furniture.append(element)
             # Reader comments and teasers are often marked up as articles, too.
-            if tag == "main" or (tag == "article" and not any(FURNITURE.search(a or b or c) for _, a, b, c, _ in ATTRIBUTE.findall(attributes))):
+            if tag == "main" or (tag == "article" and not any(names_furniture(a or b or c) for _, a, b, c, _ in ATTRIBUTE.findall(attributes))):
                 element.article = element
             stack.append(element)
+            elements.append(element)
+            opened[tag] += 1
     add(page[at:])
-    return pieces, furniture
+    return pieces, elements
 
 
 def as_blocks(pieces: list[Piece]) -> list[Block]:
@@ -158,13 +188,7 @@ def as_blocks(pieces: list[Piece]) -> list[Block]:
     return blocks
 
 
-def is_inside(e: Element | None, root: Element) -> bool:
-    while e is not None and e is not root:
-        e = e.parent
-    return e is root
-
-
-def path_prose(blocks: list[Block], texts: list[str]) -> dict[str, float]:
+def path_prose(blocks: list[Block], texts: list[str]) -> dict[int, float]:
     """Per tag path: mean text length times mean punctuation."""
     totals = defaultdict(lambda: [0, 0, 0])
     for block, text in zip(blocks, texts, strict=True):
@@ -175,46 +199,70 @@ def path_prose(blocks: list[Block], texts: list[str]) -> dict[str, float]:
     return {path: length * marks / n**2 for path, (n, length, marks) in totals.items()}
 
 
-def find_wrappers(pieces: list[Piece]) -> set[int]:
-    """Furniture, by identity, that holds the page's article or most of its prose.
+@dataclass
+class Held:
+    """What a piece of furniture holds: blocks by tag path, and the prose of paths that are partly and fully inside."""
+
+    paths: Counter[int] = field(default_factory=Counter)
+    inside: float = 0
+    complete: float = 0
+    articles: set[str] = field(default_factory=set)
+
+
+def find_wrappers(pieces: list[Piece], furniture: list[Element]) -> set[int]:
+    """Furniture, by place, that holds the page's article or most of its prose.
 
     Each tag path counts once, so that many comments don't outweigh an article.
     """
     blocks = as_blocks(pieces)
     prose = path_prose(blocks, [b.text() for b in blocks])
     whole, everywhere = sum(prose.values()), Counter(b.element.path for b in blocks)
-    held: dict[int, Counter[str]] = defaultdict(Counter)
-    articles: dict[int, set[str]] = defaultdict(set)
+    held: dict[int, Held] = defaultdict(Held)
+
+    def put(into: Held, path: int, n: int) -> None:
+        into.inside += prose[path] * (not into.paths[path])
+        into.paths[path] += n
+        into.complete += prose[path] * (into.paths[path] == everywhere[path])
+
     free = False
     for block in blocks:
         article, e = block.element.article, block.element.wrapper
-        free |= article is not None and article.wrapper is None
-        while e is not None:
-            held[id(e)][block.element.path] += 1
-            if article is not None and is_inside(article, e):
-                articles[id(e)].add(article.tag)
-            e = e.parent.wrapper
+        if article is not None:
+            free |= article.wrapper is None
+            if article.wrapper is not None:
+                held[article.wrapper.at].articles.add(article.tag)
+        if e is not None:
+            put(held[e.at], block.element.path, 1)
     found = set()
-    for e, paths in held.items():
-        inside = sum(prose[p] for p in paths)
-        outside = whole - sum(prose[p] for p, n in paths.items() if n == everywhere[p])
-        share = inside / (inside + outside) if inside else 0
-        if "main" in articles[e] or (share > (ARTICLE_WRAPPER_SHARE if articles[e] and not free else WRAPPER_SHARE) and (articles[e] or not free)):
-            found.add(e)
+    for e in reversed(furniture):  # inner furniture first, then added to what is around it
+        own = held.pop(e.at, None)
+        if own is None:
+            continue
+        share = own.inside / (own.inside + whole - own.complete) if own.inside else 0
+        if "main" in own.articles or (share > (ARTICLE_WRAPPER_SHARE if own.articles and not free else WRAPPER_SHARE) and (own.articles or not free)):
+            found.add(e.at)
+        outer = e.parent.wrapper
+        if outer is not None:
+            small, large = sorted((own, held[outer.at]), key=lambda h: len(h.paths))
+            for path, n in small.paths.items():
+                put(large, path, n)
+            large.articles |= small.articles
+            held[outer.at] = large
     return found
 
 
-def read_blocks(page: str) -> list[Block]:
-    """Blocks of text outside page furniture, in page order. Furniture around the article counts as none."""
-    pieces, furniture = read_pieces(page)
-    wrappers = find_wrappers(pieces) if furniture else set()
+def read_blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """Blocks of text outside page furniture, in page order, and all elements. Furniture around the article counts as none."""
+    pieces, elements = read_pieces(page)
+    furniture = [e for e in elements if e.furniture]
+    wrappers = find_wrappers(pieces, furniture) if furniture else set()
     for e in furniture:
         outer = e.parent.wrapper
-        e.dropped = id(e) not in wrappers or (outer is not None and outer.dropped)
-    return [b for b in as_blocks([p for p in pieces if p.element.wrapper is None or not p.element.wrapper.dropped]) if b.text()]
+        e.dropped = e.at not in wrappers or (outer is not None and outer.dropped)
+    return [b for b in as_blocks([p for p in pieces if p.element.wrapper is None or not p.element.wrapper.dropped]) if b.text()], elements
 
 
-def prose_scores(paths: list[str], texts: list[str]) -> np.ndarray:
+def prose_scores(paths: list[int], texts: list[str]) -> np.ndarray:
     """Per block: mean text length times mean punctuation of its tag path, smoothed along the page."""
     totals = defaultdict(lambda: np.zeros(3))
     for path, text in zip(paths, texts, strict=True):
@@ -224,44 +272,60 @@ def prose_scores(paths: list[str], texts: list[str]) -> np.ndarray:
     return smooth(lengths) * (1 + smooth(marks))
 
 
-def content_root(blocks: list[Block], texts: list[str], chosen: np.ndarray) -> Element:
-    """The article that holds most of the chosen text, or else the innermost container of all prose but outliers."""
+def content_roots(blocks: list[Block], elements: list[Element], texts: list[str], chosen: np.ndarray) -> list[Element]:
+    """The articles on the tag path that holds most of the chosen text, or else the innermost container of all prose but outliers."""
     prose = path_prose(blocks, texts)
     least = OUTLIER * max(prose.values())
-    held: dict[int, int] = defaultdict(int)
-    content: dict[int, int] = defaultdict(int)
-    elements: dict[int, Element] = {}
+    held, content = [0] * len(elements), [0] * len(elements)
     for block, text, yes in zip(blocks, texts, chosen, strict=True):
-        e = block.element
-        is_prose = prose[e.path] >= least
-        while (yes or is_prose) and e is not None:
-            held[id(e)] += len(text) * bool(yes)
-            content[id(e)] += is_prose
-            elements[id(e)] = e
-            e = e.parent
-    articles = [e for k, e in elements.items() if e.tag in ARTICLES and held[k] >= 0.75 * max(held.values())]
-    containers = [e for k, e in elements.items() if (e.tag in SCOPES or e.tag in ("td", "")) and content[k] == max(content.values())]
-    return min(articles, key=lambda e: len(e.path)) if articles else max(containers, key=lambda e: len(e.path))
+        held[block.element.at] += len(text) * bool(yes)
+        content[block.element.at] += prose[block.element.path] >= least
+    for e in reversed(elements[1:]):
+        held[e.parent.at] += held[e.at]
+        content[e.parent.at] += content[e.at]
+    by_path: dict[int, list[Element]] = defaultdict(list)
+    for e in elements:
+        if e.article is e and (e.wrapper is None or not e.wrapper.dropped):
+            by_path[e.path].append(e)
+    # An article may go on in a second element beside the first.
+    articles = [found for found in by_path.values() if sum(held[e.at] for e in found) >= 0.75 * held[0]]
+    if articles:
+        return min(articles, key=lambda found: found[0].depth)
+    return [max((e for e in elements if (e.tag in SCOPES or e.tag in ("td", "")) and content[e.at] == content[0]), key=lambda e: e.depth)]
 
 
 def main_text(page: str | None) -> str:
     """Blocks of the article, joined by an empty line; empty if the page has no text."""
-    blocks = read_blocks(page or "")
+    blocks, elements = read_blocks(page or "")
     if not blocks:
         return ""
     texts = [b.text() for b in blocks]
     scores = prose_scores([b.element.path for b in blocks], texts)
     chosen = scores >= min(scores.std(), scores.max())
-    root = content_root(blocks, texts, chosen)
-    menu = [b.linked >= 0.9 * len(t) and not c and b.element.tag != "p" for b, t, c in zip(blocks, texts, chosen, strict=True)]
-    return "\n\n".join(t for b, t, m in zip(blocks, texts, menu, strict=True) if not m and is_inside(b.element, root))
+    roots = content_roots(blocks, elements, texts, chosen)
+    inside = [False] * len(elements)
+    for e in roots:
+        inside[e.at] = True
+    for e in elements[1:]:
+        inside[e.at] |= inside[e.parent.at]
+    # Links may be a menu where no element marks the article; inside one they are references.
+    marked = roots[0].article is roots[0]
+    menu = lambda b, t, c: not marked and not c and b.element.tag != "p" and not is_heading(b.element) and b.linked >= 0.9 * len(t)
+    return "\n\n".join(t for b, t, c in zip(blocks, texts, chosen, strict=True) if inside[b.element.at] and not menu(b, t, c))
+
+
+def is_heading(e: Element | None) -> bool:
+    while e is not None and e.tag in INLINE:
+        e = e.parent
+    return e is not None and e.tag in HEADINGS
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Every page with `text`, its article, and `n_chars`, the text's code points.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are
-    left out; a null or empty page gives an empty text. Input columns named `text` or `n_chars`
+    left out; a null or empty page gives an empty text. Memory and time grow with a page's length,
+    however deep its elements lie in each other. Input columns named `text` or `n_chars`
     are replaced. Pages are independent of each other, so nothing is shuffled.
     """
     at = pages.columns.index(html_column)
