@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -36,7 +38,7 @@ def test_empty_table(spark):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from(["\\", "<turn>", "</turn>", "<says>", "a", "<", "turn>"]), max_size=8).map("".join))
+@given(st.lists(st.sampled_from(["\\", "|", "<turn>", "</turn>", "<says>", "a", "<", "turn>"]), max_size=8).map("".join))
 def test_escape_is_reversible(text):
     assert unescape(escape(text)) == text
 
@@ -48,3 +50,23 @@ def test_content_never_gives_reserved_ids():
     assert np.sum(np.array(ids) >= template.turn) == 3
     with pytest.raises(ValueError):
         template.read_turns(np.array(ids[:-1]))
+
+
+def marks_of(rendered):
+    """Marks that a reader of the string takes for real ones: those without a backslash before them."""
+    return re.findall(r"(?<!\\)(?:<turn>|<says>|</turn>)", rendered)
+
+
+def test_rendered_marks_are_told_from_content(spark):
+    texts = ["ends in \\", "\\\\", "\\|", "|", "\\</turn>", "</turn>\\"]
+    turns = spark.createDataFrame([(i, 0, "user\\", t) for i, t in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    for r in read_back(format_conversations(turns)).collect():
+        assert r.turns[0].text == texts[r.conv_id] and marks_of(r.formatted) == ["<turn>", "<says>", "</turn>"]
+
+
+def test_long_texts_are_encoded_as_a_whole():
+    with open(default_vocabulary(), "rb") as f:
+        template = load_template(f.read())
+    for text in ("some words, " * 4000, "x" * 100_000, " " * 300_000 + "x", "é\n \n" * 50_000, "!" * 200_000):
+        assert template.encode(text) == template.coder.encode_ordinary(text)
+        assert template.decode(np.array(template.encode(text))) == text

@@ -3,7 +3,8 @@
 A turn is `<turn>` role `<says>` text `</turn>`. The three marks are single reserved token
 ids that ordinary text never encodes to. Where role or text contain a mark's string, a
 backslash before it tells both readers of ids and readers of the rendered string that it is
-content; taking one backslash away restores the original.
+content; taking one backslash away restores the original. A text that ends in a backslash gets
+a bar behind it, so that the end mark isn't taken for content.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MARKS = ("<turn>", "<says>", "</turn>")
 _MARK = "|".join(map(re.escape, MARKS))
 _PLAIN, _ESCAPED = re.compile(rf"(\\*(?:{_MARK}))"), re.compile(rf"\\(\\*(?:{_MARK}))")
-#: Longer texts are encoded in parts, since one endless word costs more than its length.
-PART_CHARS = 20_000
+#: A backslash at the end would seem to belong to the mark that follows.
+_OPEN_END, _CLOSED_END = re.compile(r"(\\\|*)\Z"), re.compile(r"(\\\|*)\|\Z")
 
 
 def default_vocabulary() -> str:
@@ -33,11 +34,11 @@ def default_vocabulary() -> str:
 
 
 def escape(text: str) -> str:
-    return _PLAIN.sub(r"\\\1", text)
+    return _OPEN_END.sub(r"\1|", _PLAIN.sub(r"\\\1", text))
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED.sub(r"\1", text)
+    return _ESCAPED.sub(r"\1", _CLOSED_END.sub(r"\1", text))
 
 
 class ChatTemplate:
@@ -50,8 +51,7 @@ class ChatTemplate:
         self.coder = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        text = escape(text)
-        return [i for k in range(0, len(text), PART_CHARS) for i in self.coder.encode_ordinary(text[k : k + PART_CHARS])]
+        return self.coder.encode_ordinary(escape(text))
 
     def turn_ids(self, role: str, text: str, trained: bool) -> tuple[list[int], list[int]]:
         """Ids of one turn and its steps into (+1) and out of (-1) the loss mask."""
