@@ -48,3 +48,10 @@ def test_labels_without_a_frequent_ngram(spark):
     model = learn_filter(labelled, "text", "lang", F.col("doc_id"))
     assert model is None
     assert {r.lang_pred for r in identify_languages(labelled, model).collect()} == {"und"}
+
+
+def test_numbers_in_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([("en", "plain words here again"), ("en", "plain words here again and again plain words here")], "lang string, text string")
+    model = learn_filter(docs, "text", "lang", F.col("text"))
+    asked = spark.createDataFrame([("\u00bd \u00b2 \u2460 12",), ("\u00aa",), ("x",)], "text string")
+    assert {r.text: r.lang_pred for r in identify_languages(asked, model).collect()} == {"\u00bd \u00b2 \u2460 12": "und", "\u00aa": "en", "x": "en"}

@@ -7,7 +7,6 @@ the most n-grams, after subtracting the hits expected by chance.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +32,6 @@ EDGE = " " * (GRAM - 3)
 WORD_BITS = 64
 
 LETTERS = byte_codes(bytes(b for b in range(128) if not chr(b).isalpha()))
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +145,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter | None, text: str
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
         texts = batch.column(at)
-        lettered = np.array([x is not None and LETTER.search(x) is not None for x in texts.to_pylist()], bool)
+        lettered = np.array([x is not None and any(map(str.isalpha, x)) for x in texts.to_pylist()], bool)
         if shared.value is None:
             lettered[:] = False
             return [pa.array(["und"] * len(texts), pa.string())] + [pa.array(np.zeros(len(texts)))] * 2
