@@ -211,7 +211,9 @@ def learn_weights(parts: DataFrame, ranges: int, mixture: Mixture, starts: int)
                 with np.errstate(divide="ignore"):
                     ratios = np.log2(shares[:2] / shares[2]) * _STEPS
                 steps = np.where(np.isfinite(ratios), np.rint(ratios), _NEVER).astype(np.int64)
-                found, n = np.unique(np.stack([bucket(before), *steps]), axis=1, return_counts=True)
+                # One integer for each combination sorts far faster than a column of three.
+                at, n = np.unique((bucket(before) << 34) + ((steps[0] - _NEVER) << 17) + steps[1] - _NEVER, return_counts=True)
+                found = [at >> 34, (at >> 17 & (1 << 17) - 1) + _NEVER, (at & (1 << 17) - 1) + _NEVER]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(n)], ["bucket", "pair", "word", "n"])
 
     # At most one row for each bucket and pair of steps, however large the corpus.
