@@ -146,6 +146,8 @@ zones AS (
     FROM taxi_zones
 ),
 trip_ends AS (SELECT unnest([pu_timestamp, do_timestamp]) AS moment FROM filtered_trips),
+combined_dates AS (SELECT DISTINCT CAST(moment AS DATE) AS date_ts FROM trip_ends),
+combined_times AS (SELECT DISTINCT strftime(moment, '%H:%M:%S.%f') AS time_ts FROM trip_ends),
 located_trips AS (
     SELECT
         *,
