@@ -1,6 +1,7 @@
 """Logged landings, re-published deliveries, readable trips, audits of totals, and checked and expired builds."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -86,6 +87,8 @@ def test_superseded_builds_go_unless_they_are_read(spark, scratch):
     with tables.open_build(spark, scratch) as opened:
         build(2)
         build(3)
+        shutil.copytree(f"{scratch}/builds", f"{scratch}/copy/builds")
+        assert tables.expire_builds(spark, f"{scratch}/copy") == []  # this process didn't make the copies
         assert len(tables.expire_builds(spark, scratch)) == 1 and tables.expire_builds(spark, scratch) == []
         assert list(tables.build_states(spark, scratch).values()) == ["in use", "removed", "current"]
         assert tables.read_table(spark, opened, "zones").count() == 1

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, as listings give it."""
+    p, fs = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def create_file(spark: SparkSession, path: str) -> None:
     """Create an empty file; it appears at once or not at all."""
     p, fs = _fs(spark, path)

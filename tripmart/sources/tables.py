@@ -50,7 +50,7 @@ def new_build(spark: SparkSession, root: str) -> str:
     earlier = files.matching(spark, f"{root.rstrip('/')}/builds/*")
     number = 1 + max((build_number(path) for path in earlier), default=0)
     build = f"{root.rstrip('/')}/builds/{number:08d}-{uuid.uuid4().hex[:8]}"
-    _made.add(build_name(build))
+    _made.add(files.qualified(spark, build))
     return build
 
 
@@ -104,7 +104,7 @@ def expire_builds(spark: SparkSession, root: str) -> list[str]:
     """
     expired = []
     for build, state in build_states(spark, root).items():
-        if state != "superseded" or build_name(build) not in _made:
+        if state != "superseded" or build not in _made:
             continue
         mark = f"{build}/{_REMOVED}"
         files.create_file(spark, mark)  # from here on nobody opens it
