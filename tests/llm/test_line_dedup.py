@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import pytest
 
+from tripmart.llm import line_dedup
 from tripmart.llm.line_dedup import drop_shared_lines
 
 SHARED = "This invented footer stands in many documents"
@@ -43,7 +44,9 @@ def expected(rows, min_docs=3, min_chars=20):
     return sorted(out, key=repr)
 
 
-def test_matches_plain_python(spark):
+@pytest.mark.parametrize("frequent_keys", [1, 300, 10_000])  # no key counts as frequent, one does, all do
+def test_matches_plain_python(spark, monkeypatch, frequent_keys):
+    monkeypatch.setattr(line_dedup, "FREQUENT_KEYS", frequent_keys)
     docs = spark.createDataFrame(ROWS, "doc_id long, text string, n_lines string")
     got = drop_shared_lines(docs)
     assert got.columns == ["doc_id", "text", "n_lines", "n_dropped"]

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.session import checkpoint_root
+
+#: Most line keys that count as frequent; a frequent one makes up more than this part of all lines.
+FREQUENT_KEYS = 10_000
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -26,7 +30,8 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     isn't counted as a document and loses every line that is dropped elsewhere.
 
     Only line hashes (128 bits) and positions are shuffled by line; texts move once, to meet
-    the positions that they lose.
+    the positions that they lose. Frequent keys, of which there can only be FREQUENT_KEYS, are
+    sent to all tasks, so that the lines of one key never meet in one task.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("doc"), whole.alias("text"), F.xxhash64(whole).alias("version"))
@@ -36,10 +41,20 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
         .where(F.char_length("key") >= min_chars)
         .select("doc", "version", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     )
-    shared = lines.groupBy("h1", "h2").agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("keeper")).where(F.col("docs") >= min_docs)
+    checkpoint_root(docs.sparkSession)
+    counts = lines.groupBy("h1", "h2").agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("keeper"), F.count("*").alias("n"))
+    shared = counts.where(F.col("docs") >= min_docs).select("h1", "h2", "keeper", "n").checkpoint()
+    # A key has at least min_chars characters, which bounds the number of lines, and so that of frequent keys.
+    most_lines = (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // max(min_chars, 1)
+    is_frequent = F.col("n") > most_lines // FREQUENT_KEYS
+    frequent = shared.where(is_frequent).select(F.col("h1").alias("f1"), F.col("h2").alias("f2"), F.col("keeper").alias("frequent_keeper"))
     lost = (
-        lines.join(shared, ["h1", "h2"])
-        .where(~F.col("doc").eqNullSafe(F.col("keeper")))
+        lines.join(F.broadcast(frequent), (F.col("h1") == F.col("f1")) & (F.col("h2") == F.col("f2")), "left")
+        # Lines with a frequent key need no other match, so they are dealt out by document.
+        .withColumn("h1", F.when(F.col("frequent_keeper").isNull(), F.col("h1")).otherwise(F.xxhash64("doc", "at")))
+        .join(shared.where(~is_frequent).drop("n"), ["h1", "h2"], "left")
+        .withColumn("keeper", F.coalesce("frequent_keeper", "keeper"))
+        .where(F.col("keeper").isNotNull() & ~F.col("doc").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc").alias("lost_doc"), F.col("version").alias("lost_version"))
         .agg(F.collect_set("at").alias("lost"))
     )
