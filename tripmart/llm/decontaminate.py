@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.batches import add_columns
 from tripmart.llm.words import ALPHANUMERIC, Words, find_words, run_hashes
+from tripmart.session import checkpoint_root
 
 #: Text of benchmark items that is broadcast at once. More items are scanned for in several passes.
 BLOCK_BYTES = 16 << 20
@@ -84,8 +85,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10,
     covers words but isn't listed. Hash hits are confirmed on the words themselves.
 
     Documents are scanned in place, without a shuffle. The items are broadcast in blocks of
-    about BLOCK_BYTES, with one pass over the documents for each block.
+    about BLOCK_BYTES, with one pass over the documents for each block; all but the last store
+    their result in the checkpoint folder.
     """
+    checkpoint_root(docs.sparkSession)
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where(F.col("text").isNotNull())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
@@ -123,6 +126,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10,
             ]
 
         docs = add_columns(docs, text, OUTPUTS, make)
+        if block + 1 < blocks:
+            # Passes run one after another, so that an executor holds one block at a time.
+            docs = docs.checkpoint()
+            index.unpersist()
     return docs
 
 
