@@ -1,6 +1,6 @@
 import numpy as np
 
-from tripmart.llm.nearest import nearest_vectors
+from tripmart.llm.nearest import CentroidGraph, nearest_vectors
 
 
 def exact(ids, vectors, k):
@@ -46,3 +46,16 @@ def test_small_far_groups_get_all_their_rows(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = nearest_vectors(table, "vec_id >= 1980").groupBy("query_id").count().collect()
     assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(1980, 2000), 20)
+
+
+def test_search_reaches_lists_of_groups_far_apart():
+    draw = np.random.default_rng(7)
+    groups = draw.normal(size=(6, 8)) * 50
+    centroids = (groups[:, None] + draw.normal(size=(6, 40, 8))).reshape(-1, 8)
+    graph = CentroidGraph(centroids, groups)
+    at, lists = graph.search(draw.normal(size=(5, 8)), 1000.0, starts=len(groups))
+    assert [at.tolist(), lists.tolist()] == [np.repeat(range(5), 240).tolist(), list(range(240)) * 5]
+    near = groups + draw.normal(size=(6, 8)) * 0.1
+    at, lists = graph.search(near, 1.0)
+    exact = ((near[:, None] - centroids) ** 2).sum(2).argmin(1)
+    assert np.mean(lists[np.searchsorted(at, range(6))] == exact) >= 0.8
