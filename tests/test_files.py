@@ -7,10 +7,12 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tripmart.schemas import GREEN, YELLOW
 from tripmart.sources import landing
+from tripmart.sources.tables import write_folders
 from tripmart.sources.trips import scan_trips
 from tripmart.sources.zones import clean_stored_lookup, load_zones_csv
 
@@ -100,3 +102,19 @@ def test_cleaning_the_stored_lookup_is_idempotent(spark):
     twice = sorted(clean_stored_lookup(spark, path).collect())
     assert once == twice
     assert [tuple(r) for r in once] == [(1, "A", 'Pier ""Nine"" Landing', 'Core" '), (2, "", None, "plain")]
+
+
+def test_folders_are_written_side_by_side(spark, scratch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def seen(batches):
+        for batch in batches:
+            yield batch.assign(writers=TaskContext.get().getLocalProperty(name))
+
+    before = spark.conf.get(name)
+    rows = spark.range(10).selectExpr("id", "id % 3 AS month").mapInPandas(seen, "id long, month long, writers string")
+    write_folders(rows, f"{scratch}/months", ["month"])
+    stored = spark.read.parquet(f"{scratch}/months").collect()
+    assert sorted((r.id, r.month) for r in stored) == [(i, i % 3) for i in range(10)]
+    assert all(int(r.writers) >= 3 for r in stored)  # so tasks needn't sort their rows by folder
+    assert spark.conf.get(name) == before

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tripmart.schemas import DROPOFF_FIELD, FLEETS, PICKUP_FIELD, SOURCE_SPECS, ddl
 from tripmart.sources.files import exists
+from tripmart.sources.tables import write_folders
 from tripmart.sources.trips import scan_trips
 
 log = logging.getLogger(__name__)
@@ -57,17 +58,8 @@ def land(scanned: DataFrame, root: str, fleet: str) -> None:
     if fleet not in SOURCE_SPECS:
         raise ValueError(f"unknown fleet {fleet!r}")
     cols = [name for name, _ in SOURCE_SPECS[fleet]]
-    (
-        scanned.select(
-            *cols,
-            F.col("file_year").cast("int").alias("year"),
-            F.col("file_month").cast("int").alias("month"),
-        )
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(fleet_path(root, fleet))
-    )
+    keyed = scanned.select(*cols, F.col("file_year").cast("int").alias("year"), F.col("file_month").cast("int").alias("month"))
+    write_folders(keyed, fleet_path(root, fleet), ["year", "month"], "overwrite", partitionOverwriteMode="dynamic")
 
 
 def land_month(scanned: DataFrame, root: str, fleet: str, year: int, month: int) -> None:

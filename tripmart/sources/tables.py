@@ -14,6 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.session import setting
 from tripmart.sources import files
 
 _COMPLETE, _REMOVED, _READERS = "_COMPLETE", "_REMOVED", "_READERS"
@@ -21,6 +22,20 @@ _COMPLETE, _REMOVED, _READERS = "_COMPLETE", "_REMOVED", "_READERS"
 _made: set[str] = set()
 
 
+#: Folders that a task writes to side by side. Only for more does it sort its rows by folder first.
+OPEN_FOLDERS = 12
+
+
+def write_folders(rows: DataFrame, path: str, keys: list[str], mode: str = "error", **options: str) -> None:
+    """Write rows into one folder per value of `keys`.
+
+    A task passes its rows on to the folders as they come. Spark would otherwise hold and sort
+    them all, which for a file of a whole month takes memory in proportion to the month.
+    """
+    with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FOLDERS)):
+        rows.write.mode(mode).options(**options).partitionBy(*keys).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
