@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +56,17 @@ def test_numbers_in_signs_are_no_letters(spark):
     model = learn_filter(docs, "text", "lang", F.col("text"))
     asked = spark.createDataFrame([("\u00bd \u00b2 \u2460 12",), ("\u00aa",), ("x",)], "text string")
     assert {r.text: r.lang_pred for r in identify_languages(asked, model).collect()} == {"\u00bd \u00b2 \u2460 12": "und", "\u00aa": "en", "x": "en"}
+
+
+def test_texts_are_judged_in_small_slices(spark):
+    class Sizes:
+        """Gives the bytes of the texts judged together as their language."""
+
+        def predict(self, texts):
+            size = sum(len(x) for x in texts.to_pylist())
+            return [str(size)] * len(texts), np.ones(len(texts)), np.ones(len(texts))
+
+    docs = spark.range(40).selectExpr("repeat('word ', 20000) AS text").coalesce(1)
+    sizes = [int(r.lang_pred) for r in identify_languages(docs, Sizes()).collect()]
+    assert len(sizes) == 40
+    assert max(sizes) <= 1_000_000

@@ -19,10 +19,10 @@ SLICE_BYTES = 4 << 20
 MAX_BUCKETS = 100_000
 
 
-def add_columns(docs: DataFrame, text: str, outputs: str, make: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+def add_columns(docs: DataFrame, text: str, outputs: str, make: Callable[[pa.RecordBatch], list[pa.Array]], slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The rows of `docs` with the columns of the schema string `outputs`, which `make` computes.
 
-    An input column that has the name of an output is replaced.
+    An input column that has the name of an output is replaced. `make` gets texts of about `slice_bytes` at once.
     """
     added = StructType.fromDDL(outputs)
     kept = [c for c in docs.columns if c not in added.names]
@@ -32,7 +32,7 @@ def add_columns(docs: DataFrame, text: str, outputs: str, make: Callable[[pa.Rec
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, at, SLICE_BYTES):
+            for part in text_slices(batch, at, slice_bytes):
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in places] + make(part), names=names)
 
     return docs.mapInArrow(run, StructType([docs.schema[c] for c in kept] + added.fields))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import SLICE_BYTES, add_columns
+from tripmart.llm.batches import add_columns
 from tripmart.llm.words import byte_codes, mixed, text_bytes, text_slices
 
 #: Bytes in an n-gram; characters that are no letters all count as word edges.
@@ -26,6 +26,8 @@ SAMPLE_DOCS = 1500
 #: A language uses an n-gram if its rate there is at least this part of the highest rate.
 RATE_SHARE = 0.3
 MIN_COUNT = 3
+#: Text looked at together; n-grams, hashes and masks take about a hundred times its size.
+SLICE_BYTES = 1 << 19
 CELL_BITS = 20
 PROBES = 2
 EDGE = " " * (GRAM - 3)
@@ -152,7 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter | None, text: str
         names, score, coverage = shared.value.predict(texts)
         return [pa.array([x if yes else "und" for x, yes in zip(names, lettered, strict=True)], pa.string()), pa.array(score * lettered), pa.array(coverage * lettered)]
 
-    return add_columns(docs, text, "lang_pred string, score double, coverage double", make)
+    return add_columns(docs, text, "lang_pred string, score double, coverage double", make, SLICE_BYTES)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
