@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tripmart.operators.keys import code_bucket, ordered_key, row_key
+from tripmart.operators.keys import materialize, code_bucket, ordered_key, row_key
 
 
 def test_ordered_key_matches_a_global_ranking(spark):
@@ -22,3 +22,9 @@ def test_row_key_is_dense_over_any_partitioning(spark):
     keys = [r.trip_key for r in row_key(df, "trip_key").collect()]
     assert sorted(keys) == list(range(1, 5001))
     assert row_key(df.where("x < 0"), "trip_key").count() == 0
+
+
+def test_small_tables_are_materialized_in_one_partition(spark):
+    fixed = materialize(spark.range(100).repartition(20))
+    assert fixed.count() == 100
+    assert fixed.rdd.getNumPartitions() == 1

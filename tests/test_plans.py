@@ -31,3 +31,15 @@ def test_validity_filter_reaches_the_scans(spark, sf_tiny):
     text = formatted(spark, runs.filtered_trips(spark, sf_tiny))
     assert text.count("PushedFilters: [") >= 2
     assert "IsNotNull(fare_amount)" in text
+
+
+@pytest.mark.parametrize("name", ["all_trips", "duplicate_trip_counts"])
+def test_whole_rows_are_grouped_only_after_their_shuffle(spark, sf_tiny, name):
+    # Tables of nearly unique rows before the shuffle would grow with the input splits.
+    text = getattr(runs, name)(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in text.rsplit("Exchange", 1)[1]
+
+
+@pytest.mark.parametrize("name", ["zone_demand_clusters", "trip_duration_model", "tip_amount_model"])
+def test_models_read_the_trips_once(spark, sf_small, name):
+    assert not [path for path in getattr(runs, name)(spark, sf_small).inputFiles() if "_trips" in path]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.keys import together
 from tripmart.schemas import DELIVERY_KEYS
 
 
@@ -13,11 +14,11 @@ def delivery_revisions(landed: DataFrame, republished: DataFrame) -> DataFrame:
 
     Trips have no id, so rows are compared whole, repeats counted: `change` is `added` or `removed`
     and `copies` says how many times. A changed trip is one removal and one addition. Both versions
-    are counted in one pass, in which tasks merge equal rows before anything is shuffled.
+    are counted in one pass.
     """
     keys = [name for name, _ in DELIVERY_KEYS]
     trip = [c for c in landed.columns if c not in keys]
     steps = landed.withColumn("step", F.lit(-1)).unionByName(republished.withColumn("step", F.lit(1)))
-    changed = steps.groupBy(*keys, *trip).agg(F.sum("step").alias("difference")).where("difference <> 0")
+    changed = together(steps, [*keys, *trip]).groupBy(*keys, *trip).agg(F.sum("step").alias("difference")).where("difference <> 0")
     change = F.when(F.col("difference") > 0, "added").otherwise("removed").alias("change")
     return changed.select(*keys, change, F.abs("difference").alias("copies"), *trip)

@@ -52,7 +52,7 @@ def model(
     small = {name: sizes.get(dimensions.DOMAIN_KIND[name], 0) <= BROADCAST_ROW_LIMIT for name in names}
     small["dim_location"] = fits_broadcast(dims["dim_location"])
     small["dim_taxi_type"] = True
-    return dims, trips.filtered_trips(union.distinct()), small
+    return dims, trips.filtered_trips(trips.distinct_rows(union)), small
 
 
 def star_tables(scanned_yellow: DataFrame, scanned_green: DataFrame, zones_clean: DataFrame) -> dict[str, DataFrame]:
