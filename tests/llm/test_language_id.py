@@ -1,8 +1,10 @@
-import numpy as np
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tripmart.llm.language_id import identify_languages, learn_filter
+from tripmart.llm.language_id import SLICE_BYTES, identify_languages, learn_filter
 
 # Made-up word lists stand for languages.
 WORDS = {"aa": "the quick brown fox jumps over lazy dogs while singing", "bb": "der schnelle braune fuchs springt über faule hunde und singt", "cc": "быстрая лиса прыгает через ленивых собак"}
@@ -58,15 +60,12 @@ def test_numbers_in_signs_are_no_letters(spark):
     assert {r.text: r.lang_pred for r in identify_languages(asked, model).collect()} == {"\u00bd \u00b2 \u2460 12": "und", "\u00aa": "en", "x": "en"}
 
 
-def test_texts_are_judged_in_small_slices(spark):
-    class Sizes:
-        """Gives the bytes of the texts judged together as their language."""
-
-        def predict(self, texts):
-            size = sum(len(x) for x in texts.to_pylist())
-            return [str(size)] * len(texts), np.ones(len(texts)), np.ones(len(texts))
-
-    docs = spark.range(40).selectExpr("repeat('word ', 20000) AS text").coalesce(1)
-    sizes = [int(r.lang_pred) for r in identify_languages(docs, Sizes()).collect()]
-    assert len(sizes) == 40
-    assert max(sizes) <= 1_000_000
+def test_a_slice_of_texts_takes_little_memory(spark, labelled):
+    model = learn_filter(labelled, "text", "lang", F.col("doc_id"))
+    texts = pa.array(["word " * 2000] * (SLICE_BYTES // 10_000))
+    tracemalloc.start()
+    try:
+        model.predict(texts)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()

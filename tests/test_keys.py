@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tripmart.operators.keys import materialize, code_bucket, ordered_key, row_key
+from tripmart.operators.keys import code_bucket, materialize, ordered_key, row_key
 
 
 def test_ordered_key_matches_a_global_ranking(spark):
