@@ -21,3 +21,8 @@ def test_times_of_day_take_no_decimal_arithmetic(spark):
     # It is done twice for every trip of a build.
     plan = spark.sql(ENDS).select(clock.micros_of_day("start"))._jdf.queryExecution().analyzed().toString()
     assert "decimal" not in plan and "SECOND FROM" not in plan.upper(), plan
+
+
+def test_times_of_day_make_no_timestamp_of_midnight(spark):
+    plan = spark.sql(ENDS).select(clock.micros_of_day("start"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "as timestamp_ntz" not in plan, plan

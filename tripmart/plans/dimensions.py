@@ -8,7 +8,7 @@ a handful of rows per task reach the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import clock, codes
@@ -134,6 +134,10 @@ DOMAIN_KIND = {
 }
 
 
+# More than there are kinds; a power of two, so that a shift takes the kind off again.
+_TAGS = 8
+
+
 def value_domain(trips: DataFrame, kinds: set[str] | None = None) -> DataFrame:
     """Every distinct (kind, value) the trip-derived dimensions need, in one pass.
 
@@ -143,15 +147,26 @@ def value_domain(trips: DataFrame, kinds: set[str] | None = None) -> DataFrame:
     needs no wide shuffle: each task pre-aggregates its few distinct values.
     """
     kinds = set(DOMAIN_KIND.values()) if kinds is None else set(kinds)
-    pairs = [F.struct(F.lit(kind).alias("kind"), F.col(c).cast("long").alias("value")) for kind, c in _CODE_COLUMNS if kind in kinds]
+    names = list(DOMAIN_KIND.values())
+    no_trip_type = len(names)
+
+    def tagged(kind: str, value: Column) -> Column:
+        # One number for kind and value, since every trip gives eight: rows with a text would take longer to make and to group.
+        return value.cast("long") * _TAGS + names.index(kind)
+
+    values = [tagged(kind, F.col(c)) for kind, c in _CODE_COLUMNS if kind in kinds and kind != "trip_type"]
+    if "trip_type" in kinds:
+        values.append(F.coalesce(tagged("trip_type", F.col("trip_type")), F.lit(no_trip_type).cast("long")))
     for ts in ("pu_timestamp", "do_timestamp"):
         if "date" in kinds:
-            pairs.append(F.struct(F.lit("date").alias("kind"), F.unix_date(F.to_date(ts)).cast("long").alias("value")))
+            values.append(tagged("date", F.unix_date(F.to_date(ts))))
         if "time" in kinds:
-            pairs.append(F.struct(F.lit("time").alias("kind"), clock.micros_of_day(ts).alias("value")))
-    exploded = trips.select(F.explode(F.array(*pairs)).alias("p")).select("p.kind", "p.value")
-    keep = F.col("value").isNotNull() | (F.col("kind") == "trip_type")
-    return exploded.where(keep).distinct()
+            values.append(tagged("time", clock.micros_of_day(ts)))
+    # Counting is faster than distinct(), for which Spark doesn't use its map for short keys.
+    seen = trips.select(F.explode(F.array(*values)).alias("v")).where("v IS NOT NULL").groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    tag = F.pmod("v", F.lit(_TAGS))
+    kind = F.get(F.array(*[F.lit(name) for name in [*names, "trip_type"]]), tag.cast("int"))
+    return seen.select(kind.alias("kind"), F.when(tag != no_trip_type, F.shiftright("v", 3)).alias("value"))
 
 
 def dimensions_from_domain(domain: DataFrame, zones_clean: DataFrame) -> dict[str, DataFrame]:
