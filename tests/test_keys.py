@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tripmart.operators.keys import code_bucket, materialize, ordered_key, row_key
+from tripmart.plans import quality
 
 
 def test_ordered_key_matches_a_global_ranking(spark):
@@ -28,3 +29,10 @@ def test_small_tables_are_materialized_in_one_partition(spark):
     fixed = materialize(spark.range(100).repartition(20))
     assert fixed.count() == 100
     assert fixed.rdd.getNumPartitions() == 1
+
+
+def test_keys_in_place_are_counted_once_in_few_rows(spark):
+    keys = spark.range(1, 1001).where("id NOT IN (5, 64)").union(spark.range(990, 1010)).union(spark.sql("SELECT explode(array(NULL, -1, 0, 63L))"))
+    found = quality.keys_in_place(keys, "id", 1000)
+    assert found.agg(F.sum(F.bit_count("bits"))).first()[0] == 998
+    assert found.count() == 16
