@@ -2,7 +2,7 @@ import random
 
 import sentencepiece
 
-from tripmart.llm.pieces import decode_pieces, default_model, encode_pieces
+from tripmart.llm.pieces import PieceCoder, decode_pieces, default_model, encode_pieces
 
 TEXTS = [
     "The quick  brown fox\njumps\tover 12.5 größere Hunde",
@@ -38,3 +38,11 @@ def test_ids_are_the_librarys_and_texts_come_back(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "text string, piece_ids string")
     assert decode_pieces(encode_pieces(docs)).collect() == []
+
+
+def test_rare_words_are_not_kept():
+    with open(default_model(), "rb") as f:
+        coder = PieceCoder(f.read())
+    for start in range(0, 240_000, 40_000):
+        coder.encode([" ".join(map(str, range(start, start + 40_000)))])
+    assert len(coder.known) < 150_000

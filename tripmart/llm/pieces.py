@@ -27,9 +27,13 @@ SPACE = "▁"
 #: Stands for a SPACE sign that is in a text itself. No text holds half a surrogate pair.
 LITERAL = "\ud800"
 #: Encoded words that a worker remembers; beyond it, only those of the latest texts are.
-MEMORY = 400_000
+WORDS = 100_000
+#: Pairs of neighbouring pieces that a worker remembers.
+PAIRS = 400_000
 #: Longer words, in characters, are encoded anew each time, so that memory stays bounded.
 LONGEST_KNOWN = 100
+#: Text encoded together; its words, as Python strings, take about thirty times its size.
+SLICE_BYTES = 1 << 20
 
 
 def default_model() -> str:
@@ -47,6 +51,8 @@ class PieceCoder:
         self.ids = {own.id_to_piece(i): i for i in ids if i not in self.special and not own.is_byte(i)}
         if len(self.bytes) < 256 or any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("the model must fall back to bytes and keep words apart")
+        #: Each piece as one string, which all that is remembered refers to.
+        self.own = {piece: piece for piece in self.ids}
         self.packed = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.score = {piece: own.get_score(i) for piece, i in self.ids.items()}
         # White space that no longer piece holds parts words as well.
@@ -81,17 +87,17 @@ class PieceCoder:
         """Whether two pieces are the encoding of their joined text; `left` is empty at a word's start."""
         pair = (left, right)
         if (known := self.adjacent.get(pair)) is None:
-            if len(self.adjacent) >= MEMORY:
+            if len(self.adjacent) >= PAIRS:
                 self.adjacent.clear()
             known = self.adjacent[pair] = self.merge(left + right) == ([left, right] if left else [right])
         return known
 
     def last_piece(self, word: str, end: int, last: list[str]) -> str:
         for length in self.lengths.get(word[end - 2 : end], ()) if end > 1 else ():
-            piece = word[end - length : end] if length <= end else ""
-            if piece in self.ids and self.stay_apart(last[end - length], piece):
+            piece = self.own.get(word[end - length : end]) if length <= end else None
+            if piece and self.stay_apart(last[end - length], piece):
                 return piece
-        return word[end - 1]
+        return self.own.get(word[end - 1], word[end - 1])
 
     def encode_words(self, words: Iterable[str]) -> None:
         """Remember the ids of words that aren't known yet."""
@@ -115,7 +121,7 @@ class PieceCoder:
         """The ids of each text, as four-byte integers."""
         marked = [self.word.findall(SPACE + x.replace(SPACE, LITERAL).replace(" ", SPACE)) if x else [] for x in texts]
         words = set(chain.from_iterable(marked))
-        if len(self.known) >= MEMORY:
+        if len(self.known) >= WORDS:
             self.known = {word: self.known[word] for word in words if word in self.known}
         self.encode_words(words.difference(self.known))
         ids = [b"".join(map(self.known.__getitem__, own)) for own in marked]
@@ -157,7 +163,7 @@ def encode_pieces(docs: DataFrame, text: str = "text", model_path: str | None =
             made.append(pa.array(same, pa.bool_()))
         return made
 
-    return add_columns(docs, text, "piece_ids array<int>" + (f", `{check}` boolean" if check else ""), make)
+    return add_columns(docs, text, "piece_ids array<int>" + (f", `{check}` boolean" if check else ""), make, SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, ids: str = "piece_ids", output: str = "decoded", model_path: str | None = None) -> DataFrame:
